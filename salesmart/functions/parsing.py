@@ -6,8 +6,7 @@ value is ignored, anything that does not match the expected shape becomes
 NULL instead of failing the job, and values that do not fit the target type
 become NULL as well (Spark's ANSI mode would raise on a plain cast).
 
-All helpers are built from ``regexp_extract`` / ``try_cast`` /
-``try_make_timestamp`` so they are codegen-friendly and need no Python UDF.
+All helpers are built from ``rlike``, ``btrim`` and ``try_cast`` so they are codegen-friendly and need no Python UDF.
 """
 
 from __future__ import annotations
@@ -15,21 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space (Java regex \s: space, tab, newline, CR, FF, VT).
-_EDGE_WS = r"^\s+|\s+$"
+# White space removed around values: space, tab, newline, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Whole numbers: optional sign, digits, optionally '.' and digits (dropped).
-WHOLE_NUMBER = r"^([+-]?)([0-9]+)(\.[0-9]+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # Plain decimals: optional sign, digits, optional '.' and digits; nothing else.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # yyyy-M-d, optionally followed by ' ' or 'T' and H:m:s with an optional fraction.
-_DATE_PART = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-_TIME_PART = r"(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.[0-9]+)?)?"
-DATE_TIME = "^" + _DATE_PART + _TIME_PART + "$"
-DATE_TIME_UTC_SUFFIX = "^" + _DATE_PART + _TIME_PART + "Z?$"
-
+DATE_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?)?$"
+DATE_TIME_UTC_SUFFIX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?)?Z?$"
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove white space around a text value (NULL stays NULL)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -48,9 +44,7 @@ def blank_to_null(c: Column | str) -> Column:
 
 def _parse_whole(c: Column | str, type_name: str) -> Column:
     t = trim_ws(c)
-    sign = F.regexp_extract(t, WHOLE_NUMBER, 1)
-    digits = F.regexp_extract(t, WHOLE_NUMBER, 2)
-    return F.when(t.rlike(WHOLE_NUMBER), F.concat(sign, digits).try_cast(type_name))
+    return F.when(t.rlike(WHOLE_NUMBER), F.substring_index(t, ".", 1).try_cast(type_name))
 
 
 def parse_long(c: Column | str) -> Column:
@@ -69,32 +63,22 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
-def _date_time_parts(c: Column | str, pattern: str) -> tuple[Column, list[Column]]:
-    t = trim_ws(c)
-    groups = [F.regexp_extract(t, pattern, i) for i in range(1, 8)]
-    return t, groups
-
-
 def parse_timestamp(c: Column | str, allow_utc_suffix: bool = False) -> Column:
     """Date-time text read as UTC -> timestamp.
 
     Accepts ``yyyy-M-d`` with an optional `` ``/``T`` and ``H:m:s[.fraction]``;
     a date alone means midnight.  With ``allow_utc_suffix`` a trailing ``Z`` is
     accepted too (ISO-8601 UTC, as sent by the web feed).  Impossible dates and
-    times (month 13, 30 February, hour 24) give NULL.  The result does not
-    depend on the session time zone.
+    times (month 13, 30 February, hour 24, second 60) give NULL.  The shape is
+    checked with one regular expression; the text is then given an explicit
+    UTC zone and converted with Spark's built-in string-to-timestamp cast, so
+    the result does not depend on the session time zone.
     """
+    t = trim_ws(c)
     pattern = DATE_TIME_UTC_SUFFIX if allow_utc_suffix else DATE_TIME
-    t, (y, mo, d, h, mi, s, frac) = _date_time_parts(c, pattern)
-    hour = F.when(h == "", F.lit(0)).otherwise(h.cast("int"))
-    minute = F.when(mi == "", F.lit(0)).otherwise(mi.cast("int"))
-    second = F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
-    seconds = F.concat(F.when(s == "", F.lit("0")).otherwise(s), frac).try_cast("decimal(16,6)")
-    valid = t.rlike(pattern) & (hour < 24) & (minute < 60) & (second < 60)
-    made = F.try_make_timestamp(
-        y.cast("int"), mo.cast("int"), d.cast("int"), hour, minute, seconds, F.lit("UTC")
-    )
-    return F.when(valid, made)
+    body = F.translate(t, "Z", "") if allow_utc_suffix else t
+    timed = F.when(F.locate(":", body) == 0, F.concat(body, F.lit(" 0:0:0"))).otherwise(body)
+    return F.when(t.rlike(pattern), F.concat(timed, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_date_text(c: Column | str) -> Column:

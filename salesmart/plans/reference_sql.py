@@ -1,0 +1,172 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is an independent formulation of one job's result over the
+landed tables registered as views under their own names (``order_log``,
+``customer_log``, ``product_log``, ``order_json``).  The test suite runs them
+in DuckDB and compares with the Spark jobs; they are never used to compute
+results in Spark.
+"""
+
+from __future__ import annotations
+
+
+def _trim(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _whole(c: str, sql_type: str) -> str:
+    t = _trim(c)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') "
+        f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS {sql_type}) END"
+    )
+
+
+def _decimal(c: str) -> str:
+    t = _trim(c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _timestamp(c: str, utc_suffix: bool = False) -> str:
+    t = _trim(c)
+    pat = "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})([.][0-9]+)?)?"
+    if utc_suffix:
+        pat += "Z?"
+    g = [f"regexp_extract({t}, '^{pat}$', {i})" for i in range(9)]
+    hh = f"coalesce(nullif({g[5]}, ''), '0')"
+    mi = f"coalesce(nullif({g[6]}, ''), '0')"
+    ss = f"coalesce(nullif({g[7]}, ''), '0')"
+    text = (
+        f"{g[1]} || '-' || lpad({g[2]}, 2, '0') || '-' || lpad({g[3]}, 2, '0') || ' ' || "
+        f"lpad({hh}, 2, '0') || ':' || lpad({mi}, 2, '0') || ':' || lpad({ss}, 2, '0') || {g[8]}"
+    )
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{pat}') AND CAST({hh} AS INT) < 24 "
+        f"AND CAST({mi} AS INT) < 60 AND CAST({ss} AS INT) < 60 "
+        f"THEN TRY_CAST({text} AS TIMESTAMP) END"
+    )
+
+
+_PARSED_ORDERS = f"""
+    SELECT {_whole('order_id', 'BIGINT')} AS order_id,
+           {_whole('customer_id', 'BIGINT')} AS customer_id,
+           {_whole('product_id', 'BIGINT')} AS product_id,
+           {_whole('quantity', 'INTEGER')} AS quantity,
+           {_decimal('unit_price')} AS unit_price,
+           {_timestamp('order_ts')} AS order_ts,
+           CAST(_ingested_at AS TIMESTAMP) AS _ingested_at,
+           _source_file
+    FROM order_log
+"""
+
+CONFORMED_ORDERS_SQL = f"""
+WITH parsed AS ({_PARSED_ORDERS}),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY _ingested_at DESC NULLS LAST, product_id DESC NULLS LAST, quantity DESC NULLS LAST,
+                 unit_price DESC NULLS LAST, customer_id DESC NULLS LAST, order_ts DESC NULLS LAST,
+                 _source_file DESC NULLS LAST) AS rn
+    FROM parsed WHERE order_id IS NOT NULL
+)
+SELECT order_id, customer_id, product_id, quantity, unit_price, order_ts, _ingested_at, _source_file,
+       CAST(order_ts AS DATE) AS order_date, quantity * unit_price AS revenue
+FROM ranked WHERE rn = 1
+"""
+
+CONFORMED_CUSTOMERS_SQL = f"""
+WITH parsed AS (
+    SELECT {_whole('customer_id', 'BIGINT')} AS customer_id, name, email, region,
+           CAST({_timestamp('signup_date')} AS DATE) AS signup_date,
+           CAST(_ingested_at AS TIMESTAMP) AS _ingested_at, _source_file
+    FROM customer_log
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id
+        ORDER BY _ingested_at DESC NULLS LAST, name DESC NULLS LAST, email DESC NULLS LAST,
+                 region DESC NULLS LAST, signup_date DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn
+    FROM parsed WHERE customer_id IS NOT NULL
+)
+SELECT customer_id, name, email, region, signup_date, _ingested_at, _source_file FROM ranked WHERE rn = 1
+"""
+
+CONFORMED_PRODUCTS_SQL = f"""
+WITH parsed AS (
+    SELECT {_whole('product_id', 'BIGINT')} AS product_id, product_name, category,
+           {_decimal('base_price')} AS base_price,
+           CAST(_ingested_at AS TIMESTAMP) AS _ingested_at, _source_file
+    FROM product_log
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY product_id
+        ORDER BY _ingested_at DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST,
+                 base_price DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn
+    FROM parsed WHERE product_id IS NOT NULL
+)
+SELECT product_id, product_name, category, base_price, _ingested_at, _source_file FROM ranked WHERE rn = 1
+"""
+
+
+def _half_up(c: str, n: str) -> str:
+    """Mean of cents c over n, rounded half away from zero, as a double amount."""
+    return (
+        f"CASE WHEN {n} > 0 THEN CAST(sign({c}) * ((2 * abs({c}) + {n}) // (2 * {n})) AS DOUBLE) / 100 END"
+    )
+
+
+DAILY_SALES_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+c AS (
+    SELECT order_date, count(DISTINCT order_id) AS total_orders,
+           CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS BIGINT) AS cents,
+           count(revenue) AS n,
+           count(DISTINCT customer_id) AS unique_customers
+    FROM orders GROUP BY order_date
+)
+SELECT order_date, total_orders, CAST(cents AS DOUBLE) / 100 AS total_revenue,
+       {_half_up('cents', 'n')} AS avg_order_value, unique_customers
+FROM c
+"""
+
+CUSTOMER_LTV_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+customers AS ({CONFORMED_CUSTOMERS_SQL}),
+t AS (
+    SELECT customer_id, CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS BIGINT) AS cents,
+           count(DISTINCT order_id) AS orders, max(order_date) AS last_order_date
+    FROM orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT c.*, coalesce(CAST(t.cents AS DOUBLE) / 100, 0.0) AS lifetime_value,
+       coalesce(t.orders, 0) AS total_orders, t.last_order_date
+FROM customers c LEFT JOIN t USING (customer_id)
+"""
+
+STAGED_DAILY_SALES_SQL = f"""
+SELECT order_date AS sales_date, CAST(total_orders AS INTEGER) AS total_orders, total_revenue,
+       avg_order_value, CAST(unique_customers AS INTEGER) AS unique_customers
+FROM ({DAILY_SALES_SQL})
+"""
+
+DAILY_SALES_FACT_SQL = f"""
+WITH s AS ({STAGED_DAILY_SALES_SQL}),
+w AS (
+    SELECT *, sum(CAST(round(total_revenue * 100) AS BIGINT)) OVER f AS c,
+              count(total_revenue) OVER f AS n
+    FROM s WINDOW f AS (ORDER BY sales_date ASC NULLS LAST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT sales_date, total_orders, total_revenue, avg_order_value, unique_customers,
+       {_half_up('c', 'n')} AS revenue_7d_moving_avg
+FROM w
+"""
+
+CUSTOMER_DIMENSION_SQL = f"""
+SELECT customer_id, name, email, region, signup_date, lifetime_value,
+       CAST(total_orders AS INTEGER) AS total_orders,
+       CASE WHEN round(lifetime_value * 100) >= 500000 THEN 'Platinum'
+            WHEN round(lifetime_value * 100) >= 200000 THEN 'Gold'
+            WHEN round(lifetime_value * 100) >= 50000 THEN 'Silver'
+            ELSE 'Bronze' END AS ltv_tier
+FROM ({CUSTOMER_LTV_SQL})
+"""
