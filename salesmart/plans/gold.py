@@ -69,20 +69,19 @@ def customer_ltv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("customer_ltv")
 
 
-def gold_layer_run(spark: SparkSession, store: TableStore, source_dir: str) -> list[StepResult]:
+def gold_layer_run(store: TableStore) -> list[StepResult]:
     """Daily sales then customer lifetime value from the published conformed tables."""
-    orders = conformed_orders(spark, source_dir, store)
+    orders = store.read("orders")
     results = [build_daily_sales(store, orders)]
     if results[-1].status == FAILED:
         results.append(skipped("customer_ltv"))
     else:
-        customers = conformed_customers(spark, source_dir, store)
-        results.append(build_customer_ltv(store, customers, orders))
+        results.append(build_customer_ltv(store, store.read("customers"), orders))
     return results
 
 
 def gold_layer_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conform first (unreported), then run and report the aggregate layer."""
     store = new_store(spark, "gold_layer_run")
-    silver.silver_layer_run(spark, store, source_dir)
-    return step_report(spark, gold_layer_run(spark, store, source_dir))
+    silver.silver_layer_run(store, raw.order_log(spark, source_dir), raw.customer_log(spark, source_dir))
+    return step_report(spark, gold_layer_run(store))

@@ -45,56 +45,60 @@ def key_gate(key: str, dataset: str):
     return gates
 
 
-def build_orders(spark: SparkSession, store: TableStore, source_dir: str) -> StepResult:
-    rows = C.conform_orders(raw.order_log(spark, source_dir))
+def build_orders(store: TableStore, order_history: DataFrame) -> StepResult:
+    """Conform the order history, gate it and publish it as ``orders``."""
+    rows = C.conform_orders(order_history)
     return gated_step(store, "conform_orders", "orders", rows, order_gates())
 
 
-def build_customers(spark: SparkSession, store: TableStore, source_dir: str) -> StepResult:
-    rows = C.conform_customers(raw.customer_log(spark, source_dir))
+def build_customers(store: TableStore, customer_history: DataFrame) -> StepResult:
+    """Conform the customer history, gate it and publish it as ``customers``."""
+    rows = C.conform_customers(customer_history)
     return gated_step(store, "conform_customers", "customers", rows, key_gate("customer_id", "customers"))
 
 
-def build_products(spark: SparkSession, store: TableStore, source_dir: str) -> StepResult:
-    rows = C.conform_products(raw.product_log(spark, source_dir))
+def build_products(store: TableStore, product_history: DataFrame) -> StepResult:
+    """Conform the product history, gate it and publish it as ``products``."""
+    rows = C.conform_products(product_history)
     return gated_step(store, "conform_products", "products", rows, key_gate("product_id", "products"))
 
 
 def conform_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, deduplicate, gate and publish the conformed orders table."""
     store = new_store(spark, "conform_orders")
-    require(build_orders(spark, store, source_dir))
+    require(build_orders(store, raw.order_log(spark, source_dir)))
     return store.read("orders")
 
 
 def conform_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, deduplicate, gate and publish the conformed customers table."""
     store = new_store(spark, "conform_customers")
-    require(build_customers(spark, store, source_dir))
+    require(build_customers(store, raw.customer_log(spark, source_dir)))
     return store.read("customers")
 
 
 def conform_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, deduplicate, gate and publish the conformed product catalogue."""
     store = new_store(spark, "conform_products")
-    require(build_products(spark, store, source_dir))
+    require(build_products(store, raw.product_log(spark, source_dir)))
     return store.read("products")
 
 
-def silver_layer_run(spark: SparkSession, store: TableStore, source_dir: str) -> list[StepResult]:
+def silver_layer_run(store: TableStore, order_history: DataFrame, customer_history: DataFrame) -> list[StepResult]:
     """Conformed orders then customers; a failed step skips the later one."""
-    results = [build_orders(spark, store, source_dir)]
+    results = [build_orders(store, order_history)]
     if results[-1].status == FAILED:
         results.append(skipped("conform_customers"))
     else:
-        results.append(build_customers(spark, store, source_dir))
+        results.append(build_customers(store, customer_history))
     return results
 
 
 def silver_layer_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the conform layer and report each step's status and row count."""
     store = new_store(spark, "silver_layer_run")
-    return step_report(spark, silver_layer_run(spark, store, source_dir))
+    results = silver_layer_run(store, raw.order_log(spark, source_dir), raw.customer_log(spark, source_dir))
+    return step_report(spark, results)
 
 
 def web_orders(spark: SparkSession, store: TableStore, source_dir: str) -> tuple[str, str]:
