@@ -111,3 +111,10 @@ def skewed_customer_keys_job(spark: SparkSession, source_dir: str, min_share_pct
 
 
 
+
+
+def hourly_web_orders_replay_job(spark: SparkSession, source_dir: str, delay_hours: float = 48.0) -> DataFrame:
+    """Hourly web-order counts and revenue with a 48-hour watermark, from the load history."""
+    from salesmart.operators.watermark import windowed_counts_replay
+
+    return windowed_counts_replay(accepted_web_orders(raw.order_json(spark, source_dir)), delay_hours=delay_hours)

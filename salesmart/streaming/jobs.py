@@ -184,6 +184,7 @@ def checked_order_stream(
     return reports
 
 
+SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, orders bigint, revenue double"
 
 
@@ -200,6 +201,12 @@ def hourly_web_orders(
     One micro-batch per landed file.  Window state is kept only until the
     watermark passes the window's end; updated windows are merged into the
     result table after every micro-batch.
+
+    Late rows are dropped against the watermark of the current micro-batch.
+    Spark's default for chained stateful operators filters late rows with the
+    previous micro-batch's watermark instead, which lets a row behind the
+    current watermark reopen a window that was already closed; this query has
+    a single stateful operator, so it runs with that option off.
     """
     lines = landed_lines_stream(spark, f"{landing_dir}/*/*.json", max_files_per_trigger=1)
     accepted, _ = split_web_lines(lines)
@@ -222,7 +229,13 @@ def hourly_web_orders(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:010d}")
 
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, max_batches)
+    run_available(
+        hourly.writeStream.outputMode("update").foreachBatch(upsert),
+        checkpoint,
+        max_batches,
+        query_conf={SINGLE_WATERMARK: "false"},
+        spark=spark,
+    )
 
 
 def latest_window_values(spark: SparkSession, out_dir: str) -> DataFrame:
