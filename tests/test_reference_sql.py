@@ -1,0 +1,50 @@
+"""The Spark jobs against independent DuckDB formulations over the landed tables."""
+
+import os
+
+import duckdb
+import pytest
+
+from salesmart.plans import gold, marts, reference_sql, silver
+
+CASES = [
+    ("conform_orders", reference_sql.CONFORMED_ORDERS_SQL, silver.conform_orders_job),
+    ("conform_customers", reference_sql.CONFORMED_CUSTOMERS_SQL, silver.conform_customers_job),
+    ("conform_products", reference_sql.CONFORMED_PRODUCTS_SQL, silver.conform_products_job),
+    ("daily_sales", reference_sql.DAILY_SALES_SQL, gold.daily_sales_job),
+    ("customer_ltv", reference_sql.CUSTOMER_LTV_SQL, gold.customer_ltv_job),
+    ("staged_daily_sales", reference_sql.STAGED_DAILY_SALES_SQL, marts.staged_daily_sales_job),
+    ("daily_sales_fact", reference_sql.DAILY_SALES_FACT_SQL, marts.daily_sales_fact_job),
+    ("customer_dimension", reference_sql.CUSTOMER_DIMENSION_SQL, marts.customer_dimension_job),
+]
+
+
+def _norm(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            v = round(v, 6)
+        elif getattr(v, "tzinfo", None) is not None:
+            v = v.replace(tzinfo=None)
+        out.append(v)
+    return tuple(out)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in ("order_log", "customer_log", "product_log", "order_json"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, tables, name, sql, job):
+    folder, con = tables
+    expected = sorted((_norm(r) for r in con.execute(sql).fetchall()), key=repr)
+    got = sorted((_norm(r) for r in job(spark, folder).collect()), key=repr)
+    assert len(got) == len(expected)
+    assert got == expected
