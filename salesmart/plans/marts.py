@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import marts as K
 from salesmart.operators import metrics as M
@@ -35,9 +36,14 @@ def build_model(store: TableStore, model: str, df: DataFrame, tests, as_view: bo
     path = store.stage(df, model)
     staged = store.read_staged(path)
     test_rows = K.column_tests(staged, model, tests)
-    collected = test_rows.collect()
+    count = staged.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(model).alias("model"), F.lit("*").alias("column_name"), F.lit("_rows").alias("test"), "failures", F.lit(True).alias("passed")
+    )
+    collected = count.unionByName(test_rows).collect()
+    rows_out = next(r["failures"] for r in collected if r["test"] == "_rows")
+    collected = [r for r in collected if r["test"] != "_rows"]
     failed = sorted(f"{r['column_name']}:{r['test']}" for r in collected if not r["passed"])
-    rows_out = staged.count()
+    test_rows = staged.sparkSession.createDataFrame(collected, test_rows.schema)
     if not failed:
         store.publish(model, path)
         if as_view:

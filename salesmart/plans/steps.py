@@ -6,8 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators.quality import DataQualityError, failed_checks
+from salesmart.operators.quality import DataQualityError
 from salesmart.session import run_folder
 from salesmart.sources.store import TableStore
 
@@ -48,8 +49,18 @@ def gated_step(
     """
     path = store.stage(df, table)
     staged = store.read_staged(path)
-    rows_out = staged.count()
-    failed = failed_checks(gates(staged)) if gates is not None else []
+    count = staged.agg(F.count(F.lit(1)).cast("double").alias("observed")).select(
+        F.lit("_rows").alias("dataset"),
+        F.lit("rows").alias("check"),
+        F.lit("*").alias("target"),
+        "observed",
+        F.lit(None).cast("double").alias("threshold"),
+        F.lit(True).alias("passed"),
+    )
+    report = count.unionByName(gates(staged)) if gates is not None else count
+    rows = report.collect()
+    rows_out = int(next(r["observed"] for r in rows if r["dataset"] == "_rows"))
+    failed = [f"{r['dataset']}.{r['check']}({r['target']})" for r in rows if not r["passed"]]
     if failed:
         return StepResult(step, FAILED, rows_out, failed, path)
     if publish:

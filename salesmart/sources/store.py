@@ -9,23 +9,36 @@ publish.  Users with a transactional table format can pass ``fmt="delta"``.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_MANIFEST_SCHEMA = "table string, path string, version string, published_at timestamp"
+
+def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The filesystem and path for a folder URI (local paths, ``file:``, ``hdfs://``, ``s3://`` ...)."""
+    if "://" not in uri:
+        uri = uri.replace("file:", "", 1) if uri.startswith("file:") else uri
+        return pafs.LocalFileSystem(), uri
+    return pafs.FileSystem.from_uri(uri)
 
 
 class TableStore:
-    """Named tables below one root folder."""
+    """Named tables below one root folder.
+
+    The manifest is a folder of one-line JSON entries, one per publish, each
+    written as its own small file by the driver: a publish never rewrites
+    earlier entries, and an entry appears only once its file is complete.
+    """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._current: dict[str, str] = {}
+        self._fs, self._manifest = _filesystem(f"{self.root}/_manifest")
 
     def _new_version(self) -> str:
         return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -39,10 +52,12 @@ class TableStore:
     def publish(self, name: str, path: str) -> None:
         """Make a staged version the current one."""
         version = path.rsplit("version-", 1)[-1]
-        row = self.spark.createDataFrame(
-            [(name, path, version)], "table string, path string, version string"
-        ).withColumn("published_at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        entry = {"table": name, "path": path, "version": version, "published_at": datetime.now(timezone.utc).isoformat()}
+        self._fs.create_dir(self._manifest, recursive=True)
+        target = f"{self._manifest}/{version}-{name}.json"
+        with self._fs.open_output_stream(target + ".tmp") as out:
+            out.write(json.dumps(entry).encode("utf-8"))
+        self._fs.move(target + ".tmp", target)
         self._current[name] = path
 
     def current_path(self, name: str) -> str | None:
@@ -50,15 +65,16 @@ class TableStore:
         if name in self._current:
             return self._current[name]
         try:
-            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.root}/_manifest")
-        except Exception:  # no manifest yet
+            infos = self._fs.get_file_info(pafs.FileSelector(self._manifest, allow_not_found=True))
+        except FileNotFoundError:
             return None
-        latest = manifest.where(F.col("table") == name).orderBy(F.col("version").desc()).limit(1).collect()
-        if not latest:
+        entries = sorted(i.path for i in infos if i.path.endswith(f"-{name}.json"))
+        if not entries:
             return None
-        self._current[name] = latest[0]["path"]
-        return latest[0]["path"]
-
+        with self._fs.open_input_stream(entries[-1]) as stream:
+            path = json.loads(stream.read().decode("utf-8"))["path"]
+        self._current[name] = path
+        return path
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
