@@ -144,32 +144,44 @@ ORDER_PARSERS = {
 def column_profile(log: DataFrame, parsers: dict) -> DataFrame:
     """Per source column: NULLs, blanks, unparsable texts, distinct texts, least and greatest text.
 
-    The columns are unpivoted into (column, text) pairs first, so every
-    statistic is one grouped aggregate keyed by column name.
+    The columns are unpivoted into (column, text) pairs and first reduced to
+    one row per distinct pair with its count (a hash aggregate that combines
+    map-side); blank and unparsable are properties of the text, so every
+    statistic then comes from the much smaller distinct pairs.
     """
     pairs = log.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(c).alias("text"),
-                        (trim_ws(c) == "").alias("blank"),
-                        parser(F.col(c)).isNull().alias("unparsed"),
-                    )
-                    for c, parser in parsers.items()
-                ]
-            )
-        ).alias("p")
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in parsers])).alias("p")
     ).select("p.*")
-    return pairs.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("text").isNull()).alias("null_values"),
-        F.count_if(F.col("blank")).alias("blank_values"),
-        F.count_if(F.col("text").isNotNull() & ~F.col("blank") & F.col("unparsed")).alias("unparsable_values"),
-        F.count_distinct("text").alias("distinct_values"),
+    distinct_pairs = pairs.groupBy("column_name", "text").agg(F.count(F.lit(1)).alias("_n"))
+    parsed_null = F.lit(False)
+    for c, parser in parsers.items():
+        parsed_null = F.when(F.col("column_name") == c, parser(F.col("text")).isNull()).otherwise(parsed_null)
+    flagged = distinct_pairs.select(
+        "column_name",
+        "text",
+        "_n",
+        (trim_ws("text") == "").alias("_blank"),
+        parsed_null.alias("_unparsed"),
+    )
+    return flagged.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("text").isNull(), F.col("_n"))), F.lit(0)).alias("null_values"),
+        F.coalesce(F.sum(F.when(F.col("_blank"), F.col("_n"))), F.lit(0)).alias("blank_values"),
+        F.coalesce(
+            F.sum(F.when(F.col("text").isNotNull() & ~F.col("_blank") & F.col("_unparsed"), F.col("_n"))), F.lit(0)
+        ).alias("unparsable_values"),
+        F.count("text").alias("distinct_values"),
         F.min("text").alias("min_text"),
         F.max("text").alias("max_text"),
+    ).select(
+        "column_name",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("null_values").cast("bigint").alias("null_values"),
+        F.col("blank_values").cast("bigint").alias("blank_values"),
+        F.col("unparsable_values").cast("bigint").alias("unparsable_values"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        "min_text",
+        "max_text",
     )
 
 

@@ -10,6 +10,7 @@ from salesmart.operators import marts as K
 from salesmart.operators import metrics as M
 from salesmart.operators.web import accepted_web_orders
 from salesmart.plans.silver import all_channel_rows
+from salesmart.plans.steps import materialize, new_store
 from salesmart.sources import raw
 
 
@@ -54,8 +55,9 @@ def tier_counts_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def orphan_revenue_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue = lifetime value + revenue of orders without a known customer."""
-    orders = _orders(spark, source_dir)
-    customers = _customers(spark, source_dir)
+    store = new_store(spark, "orphan_revenue_reconciliation")
+    orders = materialize(store, _orders(spark, source_dir), "orders")
+    customers = materialize(store, _customers(spark, source_dir), "customers")
     return M.orphan_revenue_reconciliation(
         M.daily_sales(orders), M.customer_ltv(customers, orders), orders, customers
     )

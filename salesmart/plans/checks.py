@@ -18,6 +18,7 @@ from salesmart.operators import conform as C
 from salesmart.operators import metrics as M
 from salesmart.operators import quality as Q
 from salesmart.plans.silver import NULL_LIMIT_PCT, ORDER_GATED_COLUMNS
+from salesmart.plans.steps import materialize, new_store
 from salesmart.sources import raw
 
 AS_OF = "2025-12-28 12:00:00"
@@ -108,7 +109,8 @@ def check_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def check_orphan_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed orders whose customer or product is missing from the conformed parents."""
-    orders = C.conform_orders(raw.order_log(spark, source_dir))
+    store = new_store(spark, "check_orphan_keys")
+    orders = materialize(store, C.conform_orders(raw.order_log(spark, source_dir)), "orders")
     customers = C.conform_customers(raw.customer_log(spark, source_dir))
     products = C.conform_products(raw.product_log(spark, source_dir))
     return Q.orphans(orders, "customer_id", customers, "customer_id", "customers").unionByName(
@@ -169,9 +171,14 @@ def check_row_count_variance_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def refresh_gates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every gate a refresh runs, as one report."""
+    """Every gate a refresh runs, as one report.
+
+    Conformed orders feed three gates, so they are written once to the run
+    folder and the gates read that copy.
+    """
     tables = _raw_tables(spark, source_dir)
-    orders = C.conform_orders(tables[raw.ORDER_LOG])
+    store = new_store(spark, "quality_gate_report")
+    orders = materialize(store, C.conform_orders(tables[raw.ORDER_LOG]), "orders")
     customers = C.conform_customers(tables[raw.CUSTOMER_LOG])
     return Q.union_all(
         [
@@ -252,9 +259,10 @@ def strict_quality_suite_job(spark: SparkSession, source_dir: str, enforce: bool
     then raises once, naming every failed check.
     """
     log = raw.order_log(spark, source_dir)
+    store = new_store(spark, "strict_quality_suite")
     report = strict_suite(
-        C.conform_orders(log),
-        C.conform_customers(raw.customer_log(spark, source_dir)),
+        materialize(store, C.conform_orders(log), "orders"),
+        materialize(store, C.conform_customers(raw.customer_log(spark, source_dir)), "customers"),
         C.conform_products(raw.product_log(spark, source_dir)),
         log,
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import marts as K
 from salesmart.operators import metrics as M
 from salesmart.plans import gold
-from salesmart.plans.steps import FAILED, PASSED, SKIPPED, new_store
+from salesmart.plans.steps import FAILED, PASSED, SKIPPED, materialize, new_store
 from salesmart.sources.store import TableStore
 
 STAGED, FACT, DIMENSION = "staged_daily_sales", "daily_sales_fact", "customer_dimension"
@@ -63,8 +63,11 @@ def build_marts(store: TableStore, daily: DataFrame, ltv: DataFrame) -> list[Mod
     return [staged, fact, dimension]
 
 
-def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """Daily sales and customer lifetime value; with a store, conformed orders are written once for both."""
     orders = gold.conformed_orders(spark, source_dir)
+    if store is not None:
+        orders = materialize(store, orders, "orders")
     customers = gold.conformed_customers(spark, source_dir)
     return M.daily_sales(orders), M.customer_ltv(customers, orders)
 
@@ -94,7 +97,7 @@ def customer_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing counts of the declared column tests of all three marts."""
     store = new_store(spark, "mart_tests")
-    daily, ltv = _inputs(spark, source_dir)
+    daily, ltv = _inputs(spark, source_dir, store)
     staged = build_model(store, STAGED, K.staged_daily_sales(daily), K.STAGED_TESTS)
     fact = build_model(store, FACT, K.daily_sales_fact(staged.rows), K.FACT_TESTS)
     dimension = build_model(store, DIMENSION, K.customer_dimension(ltv), K.DIMENSION_TESTS)
@@ -113,7 +116,7 @@ def mart_build_report(spark: SparkSession, results: list[ModelResult]) -> DataFr
 def mart_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, test and publish the marts from the aggregate tables; report per model."""
     store = new_store(spark, "mart_build")
-    orders = gold.conformed_orders(spark, source_dir)
+    orders = materialize(store, gold.conformed_orders(spark, source_dir), "orders")
     customers = gold.conformed_customers(spark, source_dir)
     daily = store.save(M.daily_sales(orders), "daily_sales")
     ltv = store.save(M.customer_ltv(customers, orders), "customer_ltv")

@@ -68,6 +68,17 @@ def gated_step(
     return StepResult(step, PASSED, rows_out, [], path)
 
 
+def materialize(store: TableStore, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the run folder and read it back.
+
+    For a table that a job uses several times: column pruning gives each use
+    a different plan, so Spark cannot share the work between them.  Writing
+    the table also cuts its lineage, so a lost executor costs a re-read, not
+    a recomputation.
+    """
+    return store.read_staged(store.stage(df, name))
+
+
 def require(result: StepResult) -> StepResult:
     """Raise when a step failed its gates."""
     if result.status == FAILED:
