@@ -250,13 +250,23 @@ def top_products_by_revenue(orders: DataFrame, products: DataFrame, k: int = 50)
 
 
 def orphan_revenue_reconciliation(daily: DataFrame, ltv: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Daily revenue must equal lifetime value plus revenue of orders without a known customer."""
-    daily_c = daily.agg(F.coalesce(F.sum(cents("total_revenue")), F.lit(0)).alias("daily_c"))
-    ltv_c = ltv.agg(F.coalesce(F.sum(cents("lifetime_value")), F.lit(0)).alias("ltv_c"))
+    """Daily revenue must equal lifetime value plus revenue of orders without a known customer.
+
+    The three cent totals are stacked as rows and folded by one aggregate.
+    """
     orphans = orders.join(customers.select("customer_id"), "customer_id", "left_anti")
-    orphan_c = orphans.agg(F.coalesce(F.sum(cents("revenue")), F.lit(0)).alias("orphan_c"))
+    parts = (
+        daily.select(F.lit("daily").alias("_part"), cents("total_revenue").alias("_c"))
+        .unionByName(ltv.select(F.lit("ltv").alias("_part"), cents("lifetime_value").alias("_c")))
+        .unionByName(orphans.select(F.lit("orphan").alias("_part"), cents("revenue").alias("_c")))
+    )
+
+    def total(part: str):
+        return F.coalesce(F.sum(F.when(F.col("_part") == part, F.col("_c"))), F.lit(0))
+
+    folded = parts.agg(total("daily").alias("daily_c"), total("ltv").alias("ltv_c"), total("orphan").alias("orphan_c"))
     diff = F.col("daily_c") - F.col("ltv_c") - F.col("orphan_c")
-    return daily_c.crossJoin(ltv_c).crossJoin(orphan_c).select(
+    return folded.select(
         cents_to_amount("daily_c").alias("daily_revenue"),
         cents_to_amount("ltv_c").alias("ltv_revenue"),
         cents_to_amount("orphan_c").alias("orphan_revenue"),

@@ -234,8 +234,11 @@ def strict_suite(
         F.col("max_age_hours").alias("threshold"),
         "passed",
     )
-    counts = order_log.agg(F.count(F.lit(1)).alias("_src")).crossJoin(
-        orders.agg(F.count(F.lit(1)).alias("_tgt"))
+    counts = (
+        order_log.select(F.lit(1).alias("_src"), F.lit(0).alias("_tgt"))
+        .unionByName(orders.select(F.lit(0).alias("_src"), F.lit(1).alias("_tgt")))
+        .agg(F.sum("_src").cast("bigint").alias("_src"), F.sum("_tgt").cast("bigint").alias("_tgt"))
+        .na.fill(0)
     )
     reconcile = counts.select(F.inline(F.array(Q.reconcile(F.col("_src"), F.col("_tgt"), "orders", RECONCILE_LIMIT_PCT))))
     return Q.union_all(

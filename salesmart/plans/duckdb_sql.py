@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Independent SQL (DuckDB dialect) stating what several jobs return.
 
 Each constant is an independent formulation of one job's result over the
 landed tables registered as views under their own names (``order_log``,

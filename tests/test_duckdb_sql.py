@@ -5,17 +5,17 @@ import os
 import duckdb
 import pytest
 
-from salesmart.plans import gold, marts, reference_sql, silver
+from salesmart.plans import gold, marts, duckdb_sql, silver
 
 CASES = [
-    ("conform_orders", reference_sql.CONFORMED_ORDERS_SQL, silver.conform_orders_job),
-    ("conform_customers", reference_sql.CONFORMED_CUSTOMERS_SQL, silver.conform_customers_job),
-    ("conform_products", reference_sql.CONFORMED_PRODUCTS_SQL, silver.conform_products_job),
-    ("daily_sales", reference_sql.DAILY_SALES_SQL, gold.daily_sales_job),
-    ("customer_ltv", reference_sql.CUSTOMER_LTV_SQL, gold.customer_ltv_job),
-    ("staged_daily_sales", reference_sql.STAGED_DAILY_SALES_SQL, marts.staged_daily_sales_job),
-    ("daily_sales_fact", reference_sql.DAILY_SALES_FACT_SQL, marts.daily_sales_fact_job),
-    ("customer_dimension", reference_sql.CUSTOMER_DIMENSION_SQL, marts.customer_dimension_job),
+    ("conform_orders", duckdb_sql.CONFORMED_ORDERS_SQL, silver.conform_orders_job),
+    ("conform_customers", duckdb_sql.CONFORMED_CUSTOMERS_SQL, silver.conform_customers_job),
+    ("conform_products", duckdb_sql.CONFORMED_PRODUCTS_SQL, silver.conform_products_job),
+    ("daily_sales", duckdb_sql.DAILY_SALES_SQL, gold.daily_sales_job),
+    ("customer_ltv", duckdb_sql.CUSTOMER_LTV_SQL, gold.customer_ltv_job),
+    ("staged_daily_sales", duckdb_sql.STAGED_DAILY_SALES_SQL, marts.staged_daily_sales_job),
+    ("daily_sales_fact", duckdb_sql.DAILY_SALES_FACT_SQL, marts.daily_sales_fact_job),
+    ("customer_dimension", duckdb_sql.CUSTOMER_DIMENSION_SQL, marts.customer_dimension_job),
 ]
 
 
@@ -42,7 +42,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, tables, name, sql, job):
+def test_job_matches_duckdb_sql(spark, tables, name, sql, job):
     folder, con = tables
     expected = sorted((_norm(r) for r in con.execute(sql).fetchall()), key=repr)
     got = sorted((_norm(r) for r in job(spark, folder).collect()), key=repr)
