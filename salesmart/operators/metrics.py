@@ -310,3 +310,68 @@ def days_without_sales(orders: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.date_add("order_date", 1), F.date_sub("_next", 1))).alias("missing_date"),
         (F.datediff("_next", "order_date") - 1).cast("int").alias("gap_days"),
     )
+
+
+def price_vs_catalogue(orders: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """Per product: order prices against the list price in force when each order was placed.
+
+    ``product_versions`` is the catalogue's change history.  Orders are
+    first reduced per (product, order time, unit price), so a popular
+    product contributes one row per distinct price and moment to the join.
+    """
+    from salesmart.operators.asof import as_of_join
+
+    reduced = (
+        orders.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "order_ts", "unit_price")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    versions = product_versions.select("product_id", "base_price", "valid_from", "valid_to")
+    priced = as_of_join(reduced, versions, "product_id", "order_ts")
+    has_both = F.col("unit_price").isNotNull() & F.col("v_base_price").isNotNull()
+    n = F.col("_orders")
+    agg = priced.groupBy("product_id").agg(
+        F.sum(n).alias("orders"),
+        F.sum(F.when(has_both, n)).alias("_compared"),
+        F.sum(F.when(has_both, n * cents("unit_price"))).alias("_price_c"),
+        F.sum(F.when(has_both, n * cents("v_base_price"))).alias("_list_c"),
+        F.sum(F.when(has_both & (cents("unit_price") < cents("v_base_price")), n)).alias("_below"),
+    )
+    compared = F.coalesce(F.col("_compared"), F.lit(0))
+    return agg.select(
+        "product_id",
+        F.col("orders").cast("bigint").alias("orders"),
+        compared.cast("bigint").alias("orders_with_list_price"),
+        half_up_mean_amount(F.col("_price_c"), compared).alias("avg_unit_price"),
+        half_up_mean_amount(F.col("_list_c"), compared).alias("avg_list_price"),
+        F.coalesce(F.col("_below"), F.lit(0)).cast("bigint").alias("below_list_orders"),
+        F.when(compared > 0, F.coalesce(F.col("_below"), F.lit(0)) / compared * 100.0).alias("below_list_pct"),
+    )
+
+
+def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers by month of first order (cohort) and how many order again in each later month.
+
+    Orders are reduced to one row per (customer, month) first; the guest
+    account or any other hot customer is then a single row per month.
+    """
+    active = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("activity_month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    counts = (
+        active.join(first, "customer_id")
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "activity_month",
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since_first"),
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers") * 100.0).alias("retention_pct"),
+    )

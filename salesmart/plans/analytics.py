@@ -120,3 +120,15 @@ def hourly_web_orders_replay_job(spark: SparkSession, source_dir: str, delay_hou
     from salesmart.operators.watermark import windowed_counts_replay
 
     return windowed_counts_replay(accepted_web_orders(raw.order_json(spark, source_dir)), delay_hours=delay_hours)
+
+
+def order_price_vs_catalogue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: order prices against the catalogue list price in force at order time."""
+    from salesmart.operators.history import product_change_history
+
+    return M.price_vs_catalogue(_orders(spark, source_dir), product_change_history(raw.product_log(spark, source_dir)))
+
+
+def monthly_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first order, and how many order again in each later month."""
+    return M.monthly_cohort_retention(_orders(spark, source_dir))
