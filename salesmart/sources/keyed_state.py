@@ -1,0 +1,70 @@
+"""A table kept current by key, stored in hash buckets of the key.
+
+A merge of changes rewrites only the buckets its keys fall into: the touched
+buckets are read (partition pruning), merged with the changes, written to a
+staging folder, and then swapped in with a dynamic partition overwrite.
+Untouched buckets are never read or rewritten, so the cost of a merge grows
+with the size of the change, not with the size of the table.  A failure
+before the swap leaves every bucket as it was; each bucket is replaced as a
+whole when the overwrite commits.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+class KeyedState:
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self._columns: list[str] | None = None
+
+    def bucket_of(self, key_col) -> F.Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path).schema
+            return True
+        except Exception:  # nothing written yet
+            return False
+
+    def read(self) -> DataFrame:
+        """All current rows, without the bucket column."""
+        df = self.spark.read.parquet(self.path)
+        return df.drop(BUCKET)
+
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``changes`` into the state; ``resolve`` keeps one row per key from old and new rows.
+
+        Returns the merged rows of the touched buckets (as written).
+        """
+        staged_changes = changes.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        columns = [c for c in changes.columns]
+        if self.exists():
+            touched = [r[0] for r in staged_changes.select(BUCKET).distinct().collect()]  # at most `buckets` values
+            current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+            combined = current.select(*columns, BUCKET).unionByName(staged_changes.select(*columns, BUCKET))
+        else:
+            combined = staged_changes.select(*columns, BUCKET)
+        merged = resolve(combined)
+        staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
+        merged.select(*columns, BUCKET).write.mode("errorifexists").parquet(staging)
+        written = self.spark.read.parquet(staging)
+        (
+            written.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+        return written.drop(BUCKET)

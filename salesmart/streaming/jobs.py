@@ -16,8 +16,8 @@ from salesmart.operators import conform as C
 from salesmart.operators import metrics as M
 from salesmart.operators import quality as Q
 from salesmart.operators.web import split_web_lines
-from salesmart.plans.history import refresh_daily_sales
-from salesmart.plans.silver import NULL_LIMIT_PCT, order_gates
+from salesmart.plans.silver import NULL_LIMIT_PCT, ORDER_GATED_COLUMNS
+from salesmart.sources.keyed_state import KeyedState
 from salesmart.sources import raw
 from salesmart.sources.store import TableStore
 from salesmart.streaming.sources import landed_csv_stream, landed_lines_stream, run_available
@@ -43,61 +43,81 @@ def ingest_order_files(
     run_available(writer, checkpoint, max_batches)
 
 
-def merge_latest(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """State merged with newly parsed rows: per order the latest version under the conform order."""
-    reduced = C.reduce_orders(batch_rows)
-    if state is None:
-        return reduced.select(*C.CONFORMED_ORDER_COLUMNS)
-    both = state.select(*C.CONFORMED_ORDER_COLUMNS).unionByName(reduced.select(*C.CONFORMED_ORDER_COLUMNS))
-    return C.reduce_orders(both).select(*C.CONFORMED_ORDER_COLUMNS)
+def _latest_orders(rows: DataFrame) -> DataFrame:
+    """One row per order: the latest version under the conform order (bucket column kept)."""
+    return C.latest_per_key(rows, ["order_id"], C.newest_first(C.ORDER_TIE_BREAK))
 
 
 def conform_order_stream(
     spark: SparkSession,
     landing_dir: str,
-    store: TableStore,
+    state: KeyedState,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> None:
-    """Keep the conformed orders table current as order files land."""
+    """Keep the conformed orders table current as order files land.
+
+    Each micro-batch is reduced with the conform rules and merged into the
+    bucketed state; only the buckets holding its order ids are rewritten.
+    The conformed-orders gates then run on the merged state: uniqueness on
+    the rewritten buckets (the others did not change), NULL shares over all
+    rows (a scan of three columns).
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = store.read("orders") if store.current_path("orders") else None
-        merged = merge_latest(previous, C.parse_orders(batch))
-        path = store.stage(merged, "orders")
-        Q.enforce(order_gates()(store.read_staged(path)))
-        store.publish("orders", path)
+        changes = C.reduce_orders(C.parse_orders(batch)).select(*C.CONFORMED_ORDER_COLUMNS)
+        touched = state.merge(changes, _latest_orders)
+        report = Q.union_all(
+            [
+                Q.null_share(state.read(), ORDER_GATED_COLUMNS, "orders", NULL_LIMIT_PCT),
+                Q.unique(touched, ["order_id"], "orders"),
+            ]
+        )
+        Q.enforce(report)
 
     rows = landed_csv_stream(spark, f"{landing_dir}/{ORDER_CSV}", raw.ORDER_COLUMNS, max_files_per_trigger)
     run_available(rows.writeStream.foreachBatch(merge), checkpoint, max_batches)
 
 
+def _date_in(dates: set, column: str = "order_date") -> F.Column:
+    known = [d for d in dates if d is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    return cond | F.col(column).isNull() if None in dates else cond
+
+
 def daily_sales_stream(
     spark: SparkSession,
     landing_dir: str,
+    state: KeyedState,
     store: TableStore,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> None:
-    """Keep daily sales current: each micro-batch rewrites only the dates it changes."""
+    """Keep daily sales current: each micro-batch recomputes only the dates it changes.
+
+    Affected dates are the dates of the orders a micro-batch brings and of
+    the versions they replace; they are a set of calendar days, collected to
+    the driver.  Only those days are recomputed from the merged order state;
+    the daily table (one row per day) is written as a new version.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changes = C.reduce_orders(C.parse_orders(batch)).select(*C.CONFORMED_ORDER_COLUMNS)
-        if store.current_path("orders"):
-            orders = store.read("orders")
-            merged = merge_latest(orders, changes)
-            # The winning version of every order this batch touched.
-            effective = merged.join(changes.select("order_id"), "order_id", "left_semi")
-            daily = refresh_daily_sales(store.read("daily_sales"), orders, effective)
+        ids = changes.select("order_id")
+        affected = set()
+        if state.exists():
+            affected |= {r[0] for r in state.read().join(ids, "order_id", "left_semi").select("order_date").distinct().collect()}
+        touched = state.merge(changes, _latest_orders)
+        affected |= {r[0] for r in touched.join(ids, "order_id", "left_semi").select("order_date").distinct().collect()}
+        recomputed = M.daily_sales(state.read().where(_date_in(affected))).select(*M.DAILY_SALES_COLUMNS)
+        if store.current_path("daily_sales"):
+            kept = store.read("daily_sales").where(~F.coalesce(_date_in(affected), F.lit(False)))
+            daily = kept.unionByName(recomputed)
         else:
-            daily = M.daily_sales(changes).select(*M.DAILY_SALES_COLUMNS)
-            merged = changes
-        orders_path = store.stage(merged, "orders")
-        daily_path = store.stage(daily, "daily_sales")
-        store.publish("orders", orders_path)
-        store.publish("daily_sales", daily_path)
+            daily = recomputed
+        store.publish("daily_sales", store.stage(daily, "daily_sales"))
 
     rows = landed_csv_stream(spark, f"{landing_dir}/{ORDER_CSV}", raw.ORDER_COLUMNS, max_files_per_trigger)
     run_available(rows.writeStream.foreachBatch(merge), checkpoint, max_batches)
@@ -157,31 +177,29 @@ def load_checks(parsed: DataFrame, limit_pct: float = NULL_LIMIT_PCT) -> DataFra
 def checked_order_stream(
     spark: SparkSession,
     landing_dir: str,
-    store: TableStore,
+    state: KeyedState,
+    reports: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
-) -> str:
+) -> None:
     """Gate every arriving load; merge passing loads into conformed orders, hold back failing ones.
 
-    Returns the folder of the per-load check reports.
+    Per-load reports are written to ``reports``, one folder per micro-batch.
     """
-    reports = f"{store.root}/load_checks"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = C.parse_orders(batch)
-        checks = load_checks(parsed)
-        checks.write.mode("overwrite").parquet(f"{reports}/batch={batch_id}")
-        passed = store.read_staged(f"{reports}/batch={batch_id}").where("passed").select(
+        folder = f"{reports}/batch={batch_id}"
+        load_checks(parsed).write.mode("overwrite").parquet(folder)
+        passed = spark.read.parquet(folder).where("passed").select(
             F.col("source_file").alias("_source_file"), F.col("ingested_at").alias("_ingested_at")
         )
         good = parsed.join(passed, ["_source_file", "_ingested_at"], "left_semi")
-        previous = store.read("orders") if store.current_path("orders") else None
-        store.publish("orders", store.stage(merge_latest(previous, good), "orders"))
+        state.merge(C.reduce_orders(good).select(*C.CONFORMED_ORDER_COLUMNS), _latest_orders)
 
     rows = landed_csv_stream(spark, f"{landing_dir}/{ORDER_CSV}", raw.ORDER_COLUMNS, max_files_per_trigger)
     run_available(rows.writeStream.foreachBatch(merge), checkpoint, max_batches)
-    return reports
 
 
 SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"

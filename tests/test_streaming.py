@@ -2,9 +2,11 @@ import json
 import os
 from datetime import datetime, timezone
 
+from salesmart.operators import metrics as M
 from salesmart.operators.watermark import windowed_counts_replay
 from salesmart.operators.web import accepted_web_orders, split_web_lines
 from salesmart.sources.landing import read_history
+from salesmart.sources.keyed_state import KeyedState
 from salesmart.sources.store import TableStore
 from salesmart.streaming import jobs
 
@@ -49,11 +51,17 @@ def test_stream_conform_equals_batch_conform(spark, scratch):
     ]
     for i, text in enumerate(texts):
         _land(landing, i, f"orders_{i}.csv", header + text, _day(i + 1))
-    store = TableStore(spark, f"{scratch}/store")
-    jobs.conform_order_stream(spark, landing, store, f"{scratch}/ck", max_files_per_trigger=1, max_batches=1)
-    jobs.conform_order_stream(spark, landing, store, f"{scratch}/ck", max_files_per_trigger=1)
-    got = sorted((r.order_id, r.product_id, r.quantity) for r in store.read("orders").collect())
+    state = KeyedState(spark, f"{scratch}/orders", "order_id", buckets=4)
+    jobs.conform_order_stream(spark, landing, state, f"{scratch}/ck", max_files_per_trigger=1, max_batches=1)
+    jobs.conform_order_stream(spark, landing, state, f"{scratch}/ck", max_files_per_trigger=1)
+    got = sorted((r.order_id, r.product_id, r.quantity) for r in state.read().collect())
     assert got == [(1, 1, 3), (2, 2, 5), (3, 1, 1)]
+    store = TableStore(spark, f"{scratch}/store")
+    daily_state = KeyedState(spark, f"{scratch}/orders2", "order_id", buckets=4)
+    jobs.daily_sales_stream(spark, landing, daily_state, store, f"{scratch}/ck2", max_files_per_trigger=1, max_batches=2)
+    jobs.daily_sales_stream(spark, landing, daily_state, store, f"{scratch}/ck2", max_files_per_trigger=1)
+    daily = sorted(tuple(r) for r in store.read("daily_sales").collect())
+    assert daily == sorted(tuple(r) for r in M.daily_sales(state.read()).collect())
 
 
 def test_watermarked_stream_matches_replay(spark, scratch):
