@@ -170,3 +170,120 @@ SELECT customer_id, name, email, region, signup_date, lifetime_value,
             ELSE 'Bronze' END AS ltv_tier
 FROM ({CUSTOMER_LTV_SQL})
 """
+
+
+def _orders_loaded_by(moment: str) -> str:
+    return CONFORMED_ORDERS_SQL.replace("FROM order_log", f"FROM order_log WHERE _ingested_at <= TIMESTAMPTZ '{moment}+00'")
+
+
+def _customers_loaded_by(moment: str) -> str:
+    return CONFORMED_CUSTOMERS_SQL.replace("FROM customer_log", f"FROM customer_log WHERE _ingested_at <= TIMESTAMPTZ '{moment}+00'")
+
+
+ORDERS_AS_OF_SQL = _orders_loaded_by("2025-10-01 00:00:00")
+CUSTOMERS_AS_OF_SQL = _customers_loaded_by("2025-10-01 00:00:00")
+DAILY_SALES_AS_OF_SQL = DAILY_SALES_SQL.replace(CONFORMED_ORDERS_SQL, ORDERS_AS_OF_SQL)
+
+MONTHLY_SALES_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+c AS (
+    SELECT date_trunc('month', order_date)::DATE AS month_start, count(DISTINCT order_id) AS total_orders,
+           CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS BIGINT) AS cents, count(revenue) AS n,
+           count(DISTINCT customer_id) AS unique_customers, count(DISTINCT order_date) AS active_days
+    FROM orders GROUP BY 1
+)
+SELECT month_start, total_orders, CAST(cents AS DOUBLE) / 100 AS total_revenue,
+       {_half_up('cents', 'n')} AS avg_order_value, unique_customers, active_days
+FROM c
+"""
+
+DAILY_SALES_BY_REGION_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+customers AS ({CONFORMED_CUSTOMERS_SQL})
+SELECT o.order_date, c.region, count(DISTINCT o.order_id) AS total_orders,
+       CAST(CAST(sum(CAST(round(o.revenue * 100) AS BIGINT)) AS BIGINT) AS DOUBLE) / 100 AS total_revenue,
+       count(DISTINCT o.customer_id) AS unique_customers
+FROM orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
+GROUP BY o.order_date, c.region
+"""
+
+DAILY_SALES_BY_CATEGORY_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+products AS ({CONFORMED_PRODUCTS_SQL})
+SELECT o.order_date, p.category, count(DISTINCT o.order_id) AS total_orders,
+       CAST(sum(o.quantity) AS BIGINT) AS units,
+       CAST(CAST(sum(CAST(round(o.revenue * 100) AS BIGINT)) AS BIGINT) AS DOUBLE) / 100 AS total_revenue
+FROM orders o LEFT JOIN products p ON o.product_id = p.product_id
+GROUP BY o.order_date, p.category
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+products AS ({CONFORMED_PRODUCTS_SQL}),
+t AS (
+    SELECT product_id, coalesce(CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS BIGINT), 0) AS cents,
+           count(DISTINCT order_id) AS total_orders
+    FROM orders WHERE product_id IS NOT NULL GROUP BY product_id
+),
+r AS (SELECT *, row_number() OVER (ORDER BY cents DESC, product_id ASC) AS rank FROM t)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.product_id, p.product_name, p.category,
+       CAST(r.cents AS DOUBLE) / 100 AS total_revenue, r.total_orders
+FROM r LEFT JOIN products p USING (product_id) WHERE r.rank <= 50
+"""
+
+TOP_CUSTOMERS_BY_VALUE_SQL = f"""
+WITH ltv AS ({CUSTOMER_LTV_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY lifetime_value DESC, customer_id ASC) AS rank FROM ltv)
+SELECT CAST(rank AS INTEGER) AS rank, customer_id, name, region, lifetime_value, total_orders
+FROM r WHERE rank <= 100
+"""
+
+TIER_COUNTS_BY_REGION_SQL = f"""
+WITH d AS ({CUSTOMER_DIMENSION_SQL}),
+c AS (
+    SELECT region, ltv_tier, count(*) AS customers,
+           CAST(sum(CAST(round(lifetime_value * 100) AS BIGINT)) AS BIGINT) AS cents,
+           CAST(sum(total_orders) AS BIGINT) AS orders
+    FROM d GROUP BY region, ltv_tier
+)
+SELECT region, ltv_tier, customers, CAST(cents AS DOUBLE) / 100 AS total_lifetime_value,
+       {_half_up('orders * 100', 'customers')} AS avg_orders
+FROM c
+"""
+
+SIGNUP_AFTER_FIRST_ORDER_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+customers AS ({CONFORMED_CUSTOMERS_SQL}),
+f AS (SELECT customer_id, min(order_date) AS first_order_date FROM orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, c.signup_date, f.first_order_date,
+       CAST(date_diff('day', f.first_order_date, c.signup_date) AS INTEGER) AS days_early
+FROM customers c JOIN f USING (customer_id)
+WHERE f.first_order_date < c.signup_date
+"""
+
+CHECK_NOT_EMPTY_SQL = """
+SELECT 'order_log' AS dataset, count(*) AS rows, count(*) > 0 AS passed FROM order_log
+UNION ALL SELECT 'customer_log', count(*), count(*) > 0 FROM customer_log
+UNION ALL SELECT 'product_log', count(*), count(*) > 0 FROM product_log
+UNION ALL SELECT 'order_json', count(*), count(*) > 0 FROM order_json
+"""
+
+DUPLICATE_VERSIONS_SQL = f"""
+WITH parsed AS ({_PARSED_ORDERS})
+SELECT order_id, count(*) AS rows, count(DISTINCT _ingested_at) AS loads,
+       count(DISTINCT (customer_id, product_id, quantity, unit_price, order_ts)) AS distinct_versions,
+       min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at,
+       count(DISTINCT (customer_id, product_id, quantity, unit_price, order_ts)) > 1 AS changed
+FROM parsed WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+WITH parsed AS ({_PARSED_ORDERS}),
+orders AS ({CONFORMED_ORDERS_SQL}),
+f AS (SELECT order_id, min(_ingested_at) AS first_ingested_at FROM parsed WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT o.order_id, o.order_ts, o.order_date, f.first_ingested_at,
+       (epoch_us(f.first_ingested_at) - epoch_us(o.order_ts)) / 3600000000.0 AS lateness_hours
+FROM orders o JOIN f USING (order_id)
+WHERE o.order_ts IS NOT NULL AND (epoch_us(f.first_ingested_at) - epoch_us(o.order_ts)) / 3600000000.0 > 48
+"""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from salesmart.plans import gold, marts, duckdb_sql, silver
+from salesmart.plans import analytics, checks, duckdb_sql, gold, history, marts, silver
 
 CASES = [
     ("conform_orders", duckdb_sql.CONFORMED_ORDERS_SQL, silver.conform_orders_job),
@@ -16,6 +16,19 @@ CASES = [
     ("staged_daily_sales", duckdb_sql.STAGED_DAILY_SALES_SQL, marts.staged_daily_sales_job),
     ("daily_sales_fact", duckdb_sql.DAILY_SALES_FACT_SQL, marts.daily_sales_fact_job),
     ("customer_dimension", duckdb_sql.CUSTOMER_DIMENSION_SQL, marts.customer_dimension_job),
+    ("orders_as_of", duckdb_sql.ORDERS_AS_OF_SQL, history.orders_as_of_job),
+    ("customers_as_of", duckdb_sql.CUSTOMERS_AS_OF_SQL, history.customers_as_of_job),
+    ("daily_sales_as_of", duckdb_sql.DAILY_SALES_AS_OF_SQL, history.daily_sales_as_of_job),
+    ("monthly_sales", duckdb_sql.MONTHLY_SALES_SQL, analytics.monthly_sales_job),
+    ("daily_sales_by_region", duckdb_sql.DAILY_SALES_BY_REGION_SQL, analytics.daily_sales_by_region_job),
+    ("daily_sales_by_category", duckdb_sql.DAILY_SALES_BY_CATEGORY_SQL, analytics.daily_sales_by_category_job),
+    ("top_products_by_revenue", duckdb_sql.TOP_PRODUCTS_BY_REVENUE_SQL, analytics.top_products_by_revenue_job),
+    ("top_customers_by_value", duckdb_sql.TOP_CUSTOMERS_BY_VALUE_SQL, analytics.top_customers_by_value_job),
+    ("tier_counts_by_region", duckdb_sql.TIER_COUNTS_BY_REGION_SQL, analytics.tier_counts_by_region_job),
+    ("signup_after_first_order", duckdb_sql.SIGNUP_AFTER_FIRST_ORDER_SQL, analytics.signup_after_first_order_job),
+    ("check_not_empty", duckdb_sql.CHECK_NOT_EMPTY_SQL, checks.check_not_empty_job),
+    ("duplicate_versions", duckdb_sql.DUPLICATE_VERSIONS_SQL, history.duplicate_versions_job),
+    ("late_arriving_orders", duckdb_sql.LATE_ARRIVING_ORDERS_SQL, history.late_arriving_orders_job),
 ]
 
 
