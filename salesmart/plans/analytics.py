@@ -108,8 +108,14 @@ def approx_distinct_profile_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def skewed_customer_keys_job(spark: SparkSession, source_dir: str, min_share_pct: float = 1.0) -> DataFrame:
-    """Customer keys holding at least 1 percent of conformed orders."""
-    return A.hot_keys(_orders(spark, source_dir), "customer_id", min_share_pct)
+    """Customer keys holding at least 1 percent of conformed orders.
+
+    The orders are read twice (total, then per-key counts), so they are
+    written once to the run folder first.
+    """
+    store = new_store(spark, "skewed_customer_keys")
+    orders = materialize(store, _orders(spark, source_dir).select("customer_id"), "order_customers")
+    return A.hot_keys(orders, "customer_id", min_share_pct)
 
 
 
