@@ -34,6 +34,23 @@ def get_spark(app_name: str = "salesmart", master: str | None = None, **conf: st
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle settings sized to the input of a run.
+
+    The initial shuffle partition count is set so that each partition holds
+    about ``target_partition_bytes`` of input; adaptive execution then
+    coalesces small partitions and splits skewed ones at run time, so the
+    count only needs to be large enough, not exact.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 * 1024 * 1024)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared working folder: the session's checkpoint directory.
 
