@@ -6,7 +6,8 @@ rows, or with the wrong columns, fails the run for that day, appends nothing
 itself, and stops the day's later sources.  Gates for every file of the run
 are evaluated in one distributed pass per source; the day-by-day decisions
 are then made on the small per-file results, and each source's accepted
-files are appended in one write.
+files are appended in one write.  Each file is parsed once, into a staging
+copy that the gates and the append both read.
 """
 
 from __future__ import annotations
@@ -54,10 +55,17 @@ def landing_runs(
     rows they appended, the failing load with 0.  Loads after a failure on
     the same day are not attempted and get no outcome.
     """
-    checked = {
-        source: landing.check_batches(spark, sorted(batches.get(source, ()), key=lambda b: b.batch_time), SOURCE_COLUMNS[source])
-        for source in SOURCE_ORDER
-    }
+    checked = {}
+    staged = {}
+    for source in SOURCE_ORDER:
+        ordered = sorted(batches.get(source, ()), key=lambda b: b.batch_time)
+        if not ordered:
+            checked[source] = []
+            continue
+        staged[source] = landing.stage_batches(
+            spark, ordered, SOURCE_COLUMNS[source], landing.staging_folder(histories[source])
+        )
+        checked[source] = landing.check_batches(spark, ordered, SOURCE_COLUMNS[source], staged[source])
     days = sorted({landing_day(r.batch) for results in checked.values() for r in results})
     outcomes: list[LoadOutcome] = []
     for day in days:
@@ -73,7 +81,8 @@ def landing_runs(
                     stopped = True
     for source in SOURCE_ORDER:
         accepted = [o.batch for o in outcomes if o.source == source and o.accepted]
-        landing.append_batches(spark, accepted, SOURCE_COLUMNS[source], histories[source])
+        if accepted:
+            landing.append_batches(staged[source], accepted, histories[source])
     return outcomes
 
 
