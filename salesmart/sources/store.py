@@ -15,14 +15,22 @@ from datetime import datetime, timezone
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The filesystem and path for a folder URI (local paths, ``file:``, ``hdfs://``, ``s3://`` ...)."""
+def _filesystem(uri: str) -> tuple[pafs.FileSystem | None, str]:
+    """The filesystem and path for a folder URI, or ``None`` when only Spark can reach it.
+
+    Local paths, ``file:``, ``hdfs://`` (with libhdfs), ``s3://`` and ``gs://``
+    are opened directly; other schemes (``s3a://``, ``abfss://`` ...) go through Spark.
+    """
     if "://" not in uri:
         uri = uri.replace("file:", "", 1) if uri.startswith("file:") else uri
         return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+    try:
+        return pafs.FileSystem.from_uri(uri)
+    except Exception:  # scheme or client library not available on this machine
+        return None, uri
 
 
 class TableStore:
@@ -53,6 +61,11 @@ class TableStore:
         """Make a staged version the current one."""
         version = path.rsplit("version-", 1)[-1]
         entry = {"table": name, "path": path, "version": version, "published_at": datetime.now(timezone.utc).isoformat()}
+        if self._fs is None:
+            line = self.spark.createDataFrame([(json.dumps(entry),)], "value string")
+            line.coalesce(1).write.mode("overwrite").text(f"{self._manifest}/{version}-{name}")
+            self._current[name] = path
+            return
         self._fs.create_dir(self._manifest, recursive=True)
         target = f"{self._manifest}/{version}-{name}.json"
         with self._fs.open_output_stream(target + ".tmp") as out:
@@ -64,6 +77,8 @@ class TableStore:
         """Path of the current version of ``name``, or None if never published."""
         if name in self._current:
             return self._current[name]
+        if self._fs is None:
+            return self._current_path_through_spark(name)
         try:
             infos = self._fs.get_file_info(pafs.FileSelector(self._manifest, allow_not_found=True))
         except FileNotFoundError:
@@ -75,6 +90,18 @@ class TableStore:
             path = json.loads(stream.read().decode("utf-8"))["path"]
         self._current[name] = path
         return path
+    def _current_path_through_spark(self, name: str) -> str | None:
+        try:
+            entries = self.spark.read.text(f"{self._manifest}/*-{name}")
+        except Exception:  # no entry yet
+            return None
+        latest = entries.select(F.get_json_object("value", "$.version").alias("v"), F.get_json_object("value", "$.path").alias("p"))
+        row = latest.orderBy(F.col("v").desc()).limit(1).collect()
+        if not row:
+            return None
+        self._current[name] = row[0]["p"]
+        return row[0]["p"]
+
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
