@@ -295,12 +295,6 @@ def reconcile(source_rows: Column, target_rows: Column, dataset: str, threshold_
 
 # ------------------------------------------------------------------- gates
 
-def failed_checks(report: DataFrame) -> list[str]:
-    """Collect a (small) report and name its failed rows."""
-    rows = report.collect()
-    return [f"{r['dataset']}.{r['check']}({r['target']})" for r in rows if not r["passed"]]
-
-
 def enforce(report: DataFrame) -> list:
     """Collect the report and raise one error naming every failed check."""
     rows = report.collect()

@@ -121,10 +121,3 @@ def mart_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     daily = store.save(M.daily_sales(orders), "daily_sales")
     ltv = store.save(M.customer_ltv(customers, orders), "customer_ltv")
     return mart_build_report(spark, build_marts(store, daily, ltv))
-
-
-def model_rows(results: list[ModelResult], model: str) -> DataFrame:
-    for r in results:
-        if r.model == model:
-            return r.rows
-    raise KeyError(model)
