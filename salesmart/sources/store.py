@@ -10,6 +10,7 @@ publish.  Users with a transactional table format can pass ``fmt="delta"``.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -24,8 +25,9 @@ def _filesystem(uri: str) -> tuple[pafs.FileSystem | None, str]:
     Local paths, ``file:``, ``hdfs://`` (with libhdfs), ``s3://`` and ``gs://``
     are opened directly; other schemes (``s3a://``, ``abfss://`` ...) go through Spark.
     """
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + re.sub(r"^file:/*", "", uri)
     if "://" not in uri:
-        uri = uri.replace("file:", "", 1) if uri.startswith("file:") else uri
         return pafs.LocalFileSystem(), uri
     try:
         return pafs.FileSystem.from_uri(uri)
