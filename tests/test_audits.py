@@ -1,3 +1,5 @@
+"""Load audits and profiles.  The order lines here are made up for the tests, dirty on purpose."""
+
 from datetime import datetime, timezone
 
 from salesmart.sources.raw import ORDER_COLUMNS

@@ -1,3 +1,5 @@
+"""Properties over generated inputs; every value is made up for the tests."""
+
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 

@@ -1,3 +1,5 @@
+"""Streaming jobs over landed files.  The files, orders and times written here are made up for the tests."""
+
 import json
 import os
 from datetime import datetime, timezone
