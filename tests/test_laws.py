@@ -73,3 +73,24 @@ def test_gate_report_passes_and_strict_suite_reports_failures(spark, sf_small):
 def test_layer_runs_report_each_step(spark, sf_small):
     steps = {r.step: r.status for r in silver.silver_layer_run_job(spark, sf_small).collect()}
     assert steps == {"conform_orders": "passed", "conform_customers": "passed"}
+
+
+def test_quantiles_are_values_within_the_rank_tolerance(spark, sf_small):
+    import math
+    from collections import defaultdict
+
+    orders = C.conform_orders(raw.order_log(spark, sf_small))
+    by_day = defaultdict(list)
+    for r in orders.select("order_date", "revenue").where("revenue IS NOT NULL").collect():
+        by_day[r.order_date].append(r.revenue)
+    for r in A.approx_order_value_quantiles(orders).collect():
+        values = sorted(by_day.get(r.order_date, []))
+        assert r.n_values == len(values)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            if not values:
+                assert got is None
+                continue
+            target = math.ceil(q * len(values))
+            slack = max(1, math.floor(0.01 * len(values)))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and any(abs(k - target) <= slack for k in ranks), (r.order_date, q)
