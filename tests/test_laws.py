@@ -1,5 +1,9 @@
 """Laws the jobs state, checked over the smallest landed tables."""
 
+import os
+
+import pytest
+
 from pyspark.sql import functions as F
 
 from salesmart.operators import approx as A
@@ -14,15 +18,19 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_merges_and_incremental_refresh_equal_full_rebuilds(spark, sf_small):
-    orders = C.conform_orders(raw.order_log(spark, sf_small))
-    customers = C.conform_customers(raw.customer_log(spark, sf_small))
-    assert _rows(history.upsert_orders_job(spark, sf_small)) == _rows(orders)
-    assert _rows(history.upsert_customers_job(spark, sf_small)) == _rows(customers)
-    assert _rows(history.incremental_daily_sales_job(spark, sf_small)) == _rows(M.daily_sales(orders))
-    assert _rows(history.incremental_customer_ltv_job(spark, sf_small)) == _rows(M.customer_ltv(customers, orders))
-    assert _rows(history.orders_as_of_job(spark, sf_small, "2026-06-01 00:00:00")) == _rows(orders)
-    assert history.orders_as_of_job(spark, sf_small, "2025-01-01 00:00:00").count() == 0
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merges_and_incremental_refresh_equal_full_rebuilds(spark, data_root, folder):
+    source = os.path.join(data_root, folder)
+    orders = C.conform_orders(raw.order_log(spark, source))
+    customers = C.conform_customers(raw.customer_log(spark, source))
+    assert _rows(history.upsert_orders_job(spark, source)) == _rows(orders)
+    assert _rows(history.upsert_customers_job(spark, source)) == _rows(customers)
+    assert _rows(history.incremental_daily_sales_job(spark, source)) == _rows(M.daily_sales(orders))
+    assert _rows(history.incremental_customer_ltv_job(spark, source)) == _rows(M.customer_ltv(customers, orders))
+    assert _rows(history.orders_as_of_job(spark, source, "2026-06-01 00:00:00")) == _rows(orders)
+    assert history.orders_as_of_job(spark, source, "2025-01-01 00:00:00").count() == 0
+    for cutoff in ("2025-08-01 00:00:00", "2025-12-27 12:00:00"):
+        assert _rows(history.upsert_orders_job(spark, source, cutoff)) == _rows(orders)
 
 
 def test_replay_ends_in_the_conformed_state(spark, sf_small):
