@@ -24,12 +24,23 @@ _DEFAULTS = {
 }
 
 
-def get_spark(app_name: str = "salesmart", master: str | None = None, **conf: str) -> SparkSession:
-    """Build (or reuse) a session with settings suited to these jobs."""
+def get_spark(
+    app_name: str = "salesmart",
+    master: str | None = None,
+    input_bytes: int | None = None,
+    **conf: str,
+) -> SparkSession:
+    """Build (or reuse) a session with settings suited to these jobs.
+
+    With ``input_bytes`` (the size of the landed tables a run reads), shuffle
+    partitions are sized to the input via :func:`scale_settings`; explicit
+    ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**_DEFAULTS, **conf}.items():
+    sized = scale_settings(input_bytes) if input_bytes else {}
+    for key, value in {**_DEFAULTS, **sized, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
