@@ -54,7 +54,7 @@ _PARSED_ORDERS = f"""
            {_whole('quantity', 'INTEGER')} AS quantity,
            {_decimal('unit_price')} AS unit_price,
            {_timestamp('order_ts')} AS order_ts,
-           CAST(_ingested_at AS TIMESTAMP) AS _ingested_at,
+           timezone('UTC', _ingested_at) AS _ingested_at,
            _source_file
     FROM order_log
 """
@@ -78,7 +78,7 @@ CONFORMED_CUSTOMERS_SQL = f"""
 WITH parsed AS (
     SELECT {_whole('customer_id', 'BIGINT')} AS customer_id, name, email, region,
            CAST({_timestamp('signup_date')} AS DATE) AS signup_date,
-           CAST(_ingested_at AS TIMESTAMP) AS _ingested_at, _source_file
+           timezone('UTC', _ingested_at) AS _ingested_at, _source_file
     FROM customer_log
 ),
 ranked AS (
@@ -95,7 +95,7 @@ CONFORMED_PRODUCTS_SQL = f"""
 WITH parsed AS (
     SELECT {_whole('product_id', 'BIGINT')} AS product_id, product_name, category,
            {_decimal('base_price')} AS base_price,
-           CAST(_ingested_at AS TIMESTAMP) AS _ingested_at, _source_file
+           timezone('UTC', _ingested_at) AS _ingested_at, _source_file
     FROM product_log
 ),
 ranked AS (

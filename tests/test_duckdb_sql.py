@@ -47,7 +47,7 @@ def _norm(row):
 def tables(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute("SET TimeZone='America/New_York'")
     for name in ("order_log", "customer_log", "product_log", "order_json"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     yield folder, con
