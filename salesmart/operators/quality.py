@@ -149,6 +149,30 @@ def unique(df: DataFrame, keys: Sequence[str], dataset: str, threshold: float =
     )
 
 
+def null_share_and_unique(
+    df: DataFrame, columns: Sequence[str], key: str, dataset: str, limit_pct: float, threshold: float = 0.0
+) -> DataFrame:
+    """:func:`null_share` on ``columns`` and :func:`unique` on ``key`` from a single aggregate.
+
+    One scan computes the row count, the NULL counts and the distinct keys
+    (NULL counted as one key), then the report rows are unpivoted from it.
+    """
+    agg = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)],
+        F.count_distinct(key).alias("_distinct"),
+        F.max(F.col(key).isNull().cast("int")).alias("_null_key"),
+    )
+    rows = F.col("_rows")
+    entries = []
+    for i, c in enumerate(columns):
+        pct = F.when(rows > 0, F.col(f"_n{i}").cast("double") / rows.cast("double") * F.lit(100.0))
+        entries.append(_report_row(dataset, "null_share", c, pct, limit_pct, (rows > 0) & (pct <= F.lit(float(limit_pct)))))
+    surplus = rows - F.col("_distinct") - F.coalesce(F.col("_null_key"), F.lit(0))
+    entries.append(_report_row(dataset, "unique", key, surplus, threshold, surplus <= F.lit(threshold)))
+    return _unpivot(agg, entries)
+
+
 # ---------------------------------------------------------------- schemas
 
 def missing_columns(spark: SparkSession, tables: dict[str, DataFrame], expected: dict[str, Sequence[str]]) -> DataFrame:

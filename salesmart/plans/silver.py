@@ -28,12 +28,7 @@ def order_gates(dataset: str = "orders"):
     """NULL share of key, customer and revenue within 5 percent; unique order ids."""
 
     def gates(staged: DataFrame) -> DataFrame:
-        return Q.union_all(
-            [
-                Q.null_share(staged, ORDER_GATED_COLUMNS, dataset, NULL_LIMIT_PCT),
-                Q.unique(staged, ["order_id"], dataset),
-            ]
-        )
+        return Q.null_share_and_unique(staged, ORDER_GATED_COLUMNS, "order_id", dataset, NULL_LIMIT_PCT)
 
     return gates
 

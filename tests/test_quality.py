@@ -77,3 +77,19 @@ def test_tiers_are_exact_on_cents(spark):
     df = spark.createDataFrame([(5000.0,), (4999.99,), (2000.0,), (500.0,), (499.99,), (None,), (-1.0,)], "v double")
     got = [r[0] for r in df.select(K.ltv_tier(df["v"])).collect()]
     assert got == ["Platinum", "Gold", "Gold", "Silver", "Bronze", "Bronze", "Bronze"]
+
+
+def test_fused_order_gates_equal_the_separate_checks(spark):
+    from salesmart.operators import conform as C
+    from tests import fixtures
+
+    cases = [
+        C.conform_orders(fixtures.order_log(spark)),
+        spark.createDataFrame([(1, None, 2.0), (1, 3, None), (None, 3, 1.0), (None, None, None)], "order_id long, customer_id long, revenue double"),
+        spark.createDataFrame([], "order_id long, customer_id long, revenue double"),
+    ]
+    cols = ["order_id", "customer_id", "revenue"]
+    for df in cases:
+        fused = sorted(tuple(r) for r in Q.null_share_and_unique(df, cols, "order_id", "orders", 5.0).collect())
+        separate = sorted(tuple(r) for r in Q.union_all([Q.null_share(df, cols, "orders", 5.0), Q.unique(df, ["order_id"], "orders")]).collect())
+        assert fused == separate
