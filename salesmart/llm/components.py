@@ -37,26 +37,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = staged(smaller.unionByName(lowest.withColumnRenamed("m", "v")).distinct(), "links")
 
 
+def crowded_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` (``key``, ``id``) whose key has several ids, with its lowest and highest."""
+    ends = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    return staged(buckets.join(ends, "key").distinct(), "buckets")
+
+
 def link_buckets(
-    buckets: DataFrame,
+    crowded: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
     features: DataFrame,
     near: Callable[[str, str], Column],
-    confirm: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Links that join up everything that confirmed pairs within buckets join up.
 
-    ``buckets`` has ``key`` and ``id``: items that share a key may be linked.
-    ``features`` has ``id`` and the columns that ``near`` compares cheaply (it
-    gets the names of two struct columns); ``confirm`` takes pairs ``a``, ``b``
-    and keeps the true links.
+    ``crowded`` comes from :func:`crowded_buckets`: ids that share a key may be
+    linked.  ``features`` has ``id`` and columns that ``near`` compares cheaply (it
+    gets the names of two struct columns).  ``confirm`` takes pairs ``a``, ``b`` and
+    keeps the true links.
 
     First every item is compared with the smallest and the largest id of its
     buckets only.  Then just the pairs whose items are still in different
     groups are compared, all of them.  A dense group of n items thus costs
     about n comparisons, and no link between groups is lost.
     """
-    ends = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    crowded = staged(buckets.join(ends, "key"), "buckets")
     features = features.select("id", F.struct(*[c for c in features.columns if c != "id"]).alias("f"))
 
     def with_features(pairs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import read_table, staged
-from salesmart.llm.components import connected_components, link_buckets
+from salesmart.llm.components import connected_components, crowded_buckets, link_buckets
 
 SLOTS, SLOT_BITS, CHUNKS = 64, 15, 14
 MAX_DIFFERENT = 2 * CHUNKS - 1
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = filled.join(sets.drop("slots"), copies).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
     buckets = sets.select("id", "slots").mapInPandas(_bucket_rows, "key bigint, id bigint")
-    links = link_buckets(buckets, sets.select("id", "slots"), _signatures_near, _confirm(docs, width, percent))
+    links = link_buckets(crowded_buckets(buckets), _confirm(docs, width, percent), sets.select("id", "slots"), _signatures_near)
     groups = connected_components(links.unionByName(same)).withColumnRenamed("id", "doc_id")
     component = F.coalesce("component", "doc_id")
     return described.join(groups, "doc_id", "left").select(
