@@ -53,7 +53,7 @@ def link_buckets(
 
     ``crowded`` comes from :func:`crowded_buckets`: ids that share a key may be
     linked.  ``features`` has ``id`` and columns that ``near`` compares cheaply (it
-    gets the names of two struct columns).  ``confirm`` takes pairs ``a``, ``b`` and
+    gets the prefixes of their names on both sides).  ``confirm`` takes pairs ``a``, ``b`` and
     keeps the true links.
 
     First every item is compared with the smallest and the largest id of its
@@ -61,24 +61,20 @@ def link_buckets(
     groups are compared, all of them.  A dense group of n items thus costs
     about n comparisons, and no link between groups is lost.
     """
-    features = features.select("id", F.struct(*[c for c in features.columns if c != "id"]).alias("f"))
-
-    def with_features(pairs: DataFrame) -> DataFrame:
-        left = features.select(F.col("id").alias("a"), F.col("f").alias("fa"))
-        right = features.select(F.col("id").alias("b"), F.col("f").alias("fb"))
-        return pairs.join(left, "a").join(right, "b")
+    def side(items: DataFrame, name: str, also: tuple[str, ...] = ()) -> DataFrame:
+        return items.select(F.col("id").alias(name), *also, *[F.col(c).alias(f"{name}_{c}") for c in features.columns if c != "id"])
 
     spokes = crowded.select("id", F.explode(F.array("low", "high")).alias("end")).where("id != end")
     spokes = spokes.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
-    spokes = staged(with_features(spokes).where(near("fa", "fb")).select("a", "b"), "pairs")
+    spokes = staged(spokes.join(side(features, "a"), "a").join(side(features, "b"), "b").where(near("a_", "b_")).select("a", "b"), "pairs")
     links = staged(confirm(spokes), "links")
 
     groups = connected_components(links)
     labelled = crowded.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("g"))
     split = labelled.groupBy("key").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 != g2").select("key")
     open_items = staged(labelled.join(split, "key").join(features, "id"), "buckets")
-    a = open_items.select("key", F.col("id").alias("a"), F.col("g").alias("ga"), F.col("f").alias("fa"))
-    b = open_items.select("key", F.col("id").alias("b"), F.col("g").alias("gb"), F.col("f").alias("fb"))
-    rest = a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & near("fa", "fb"))
+    a = side(open_items.withColumnRenamed("g", "ga"), "a", ("key", "ga"))
+    b = side(open_items.withColumnRenamed("g", "gb"), "b", ("key", "gb"))
+    rest = a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & near("a_", "b_"))
     rest = staged(rest.select("a", "b").distinct().join(spokes, ["a", "b"], "left_anti"), "pairs")
     return links.unionByName(confirm(rest))

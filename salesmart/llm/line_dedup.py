@@ -77,7 +77,7 @@ def line_classes(lines: DataFrame) -> DataFrame:
         b = some.select(F.col("id").alias("b"), F.split("line", "").alias("y"))
         return pairs.join(a, "a").join(b, "b").where(within_edits("x", "y")).select("a", "b")
 
-    near = lambda a, b: F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= EDITS
+    near = lambda a, b: F.abs(F.col(f"{a}n") - F.col(f"{b}n")) <= EDITS
     return connected_components(link_buckets(crowded, confirm, some.select("id", "n"), near))
 
 

@@ -26,6 +26,7 @@ from salesmart.llm.components import connected_components, crowded_buckets, link
 SLOTS, SLOT_BITS, CHUNKS = 64, 15, 14
 MAX_DIFFERENT = 2 * CHUNKS - 1
 LANES = 4  # slots in one long
+SKETCHES = 8
 
 _U = np.uint64
 _BLOCK = 1 << 18
@@ -102,6 +103,11 @@ def _pack(slots: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(lanes, axis=1).astype(np.int64)
 
 
+def _packed_both(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slots = signature(shingles)
+    return _pack(slots), _sketches(slots)
+
+
 def chunk_keys(packed: np.ndarray) -> np.ndarray:
     """For signatures in rows: one key per chunk and slot left out of it."""
     shifts = np.arange(LANES, dtype=_U) * _U(SLOT_BITS)
@@ -120,8 +126,8 @@ def _describe(width: int):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 s = shingle_set(text, width)
-                rows.append((doc_id, len(s), int(s.sum(dtype=_U).astype(np.int64)), int(np.bitwise_xor.reduce(s * _U(_BASE)).astype(np.int64)) if len(s) else 0, _pack(signature(s)) if len(s) else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum", "xor", "slots"])
+                rows.append((doc_id, len(s), int(s.sum(dtype=_U).astype(np.int64)), int(np.bitwise_xor.reduce(s * _U(_BASE)).astype(np.int64)) if len(s) else 0, *(_packed_both(s) if len(s) else (None, None))))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum", "xor", "slots", "sketch"])
 
     return run
 
@@ -133,17 +139,18 @@ def _bucket_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"key": keys.ravel(), "id": np.repeat(batch["id"].to_numpy(), keys.shape[1])})
 
 
-def _signatures_near(a: str, b: str) -> Column:
-    """True where at most MAX_DIFFERENT slots differ, counted four slots at a time."""
-    low = sum(((1 << (SLOT_BITS - 1)) - 1) << (i * SLOT_BITS) for i in range(LANES))
-    high = sum(1 << (i * SLOT_BITS + SLOT_BITS - 1) for i in range(LANES))
+def _sketches(slots: np.ndarray) -> np.ndarray:
+    """Six bits of each slot, nine slots to a long with a spare bit each, for counting differences."""
+    lanes = np.zeros(SKETCHES * 9, _U)
+    lanes[:SLOTS] = slots & _U(63)
+    return np.bitwise_or.reduce(lanes.reshape(-1, 9) << (np.arange(9, dtype=_U) * _U(7)), axis=1).astype(np.int64)
 
-    def different(x: Column, y: Column) -> Column:
-        x = x.bitwiseXOR(y)
-        return F.bit_count((x.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(x).bitwiseAND(F.lit(high)))
 
-    lanes = range(SLOTS // LANES)
-    return reduce(lambda n, m: n + m, [different(F.col(f"{a}.slots")[i], F.col(f"{b}.slots")[i]) for i in lanes]) <= MAX_DIFFERENT
+def _signatures_near(a: str, b: str) -> Column:
+    """False only where more than MAX_DIFFERENT slots differ; counts nine slots at a time."""
+    ones, spare = sum(63 << (7 * i) for i in range(9)), sum(64 << (7 * i) for i in range(9))
+    different = lambda i: F.bit_count((F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}")) + F.lit(ones)).bitwiseAND(F.lit(spare)))
+    return reduce(lambda n, m: n + m, map(different, range(SKETCHES))) <= MAX_DIFFERENT
 
 
 def _confirm(docs: DataFrame, width: int, percent: int):
@@ -177,15 +184,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     count as one document; a null id is never linked and its row is kept.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    described = docs.mapInPandas(_describe(width), "doc_id bigint, n_shingles bigint, sum bigint, xor bigint, slots array<bigint>")
+    described = docs.mapInPandas(_describe(width), "doc_id bigint, n_shingles bigint, sum bigint, xor bigint, slots array<bigint>, sketch array<bigint>")
     described = staged(described, "signatures")
     filled = described.where("n_shingles > 0 and doc_id is not null")
     copies = ["n_shingles", "sum", "xor"]
-    sets = staged(filled.groupBy(*copies).agg(F.min("doc_id").alias("id"), F.first("slots").alias("slots")), "sets")
-    same = filled.join(sets.drop("slots"), copies).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
+    sets = staged(filled.groupBy(*copies).agg(F.min("doc_id").alias("id"), F.first("slots").alias("slots"), F.first("sketch").alias("sketch")), "sets")
+    same = filled.join(sets.drop("slots", "sketch"), copies).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
     buckets = sets.select("id", "slots").mapInPandas(_bucket_rows, "key bigint, id bigint")
-    links = link_buckets(crowded_buckets(buckets), _confirm(docs, width, percent), sets.select("id", "slots"), _signatures_near)
+    sketches = sets.select("id", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCHES)])
+    links = link_buckets(crowded_buckets(buckets), _confirm(docs, width, percent), sketches, _signatures_near)
     groups = connected_components(links.unionByName(same)).withColumnRenamed("id", "doc_id")
     component = F.coalesce("component", "doc_id")
     return described.join(groups, "doc_id", "left").select(
