@@ -1,9 +1,9 @@
 """Streaming ingest, conform, daily sales, JSON intake, per-load checks and hourly web counts.
 
 Merging jobs use ``foreachBatch``: each micro-batch is reduced with the
-conform rules and merged into a versioned state table (write a new version,
-gate it, publish it).  A micro-batch replayed after a restart merges the same
-rows again, which changes nothing, so the state stays exactly-once.
+conform rules and appended to a log of changes, from which readers take the
+latest version per order.  A micro-batch replayed after a restart replaces its
+own changes, so the table stays exactly-once.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from salesmart.operators import metrics as M
 from salesmart.operators import quality as Q
 from salesmart.operators.web import split_web_lines
 from salesmart.plans.silver import NULL_LIMIT_PCT, ORDER_GATED_COLUMNS
-from salesmart.sources.keyed_state import KeyedState
 from salesmart.sources import raw
+from salesmart.sources.batch_log import BatchLog
 from salesmart.sources.store import TableStore
 from salesmart.streaming.sources import landed_csv_stream, landed_lines_stream, run_available
 
@@ -43,38 +43,36 @@ def ingest_order_files(
     run_available(writer, checkpoint, max_batches)
 
 
-def _latest_orders(rows: DataFrame) -> DataFrame:
-    """One row per order: the latest version under the conform order (bucket column kept)."""
+def latest_orders(rows: DataFrame) -> DataFrame:
+    """One row per order: the latest version under the conform order."""
     return C.latest_per_key(rows, ["order_id"], C.newest_first(C.ORDER_TIE_BREAK))
 
 
 def conform_order_stream(
     spark: SparkSession,
     landing_dir: str,
-    state: KeyedState,
+    state: BatchLog,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> None:
     """Keep the conformed orders table current as order files land.
 
-    Each micro-batch is reduced with the conform rules and merged into the
-    bucketed state; only the buckets holding its order ids are rewritten.
-    The conformed-orders gates then run on the merged state: uniqueness on
-    the rewritten buckets (the others did not change), NULL shares over all
-    rows (a scan of three columns).
+    Each micro-batch is reduced with the conform rules and staged.  The gates
+    run on the table as it would stand with these rows; only then do readers
+    see them.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = C.reduce_orders(C.parse_orders(batch)).select(*C.CONFORMED_ORDER_COLUMNS)
-        touched = state.merge(changes, _latest_orders)
+        changes = state.stage(C.reduce_orders(C.parse_orders(batch)).select(*C.CONFORMED_ORDER_COLUMNS), batch_id)
         report = Q.union_all(
             [
-                Q.null_share(state.read(), ORDER_GATED_COLUMNS, "orders", NULL_LIMIT_PCT),
-                Q.unique(touched, ["order_id"], "orders"),
+                Q.null_share(state.read_with(changes, batch_id), ORDER_GATED_COLUMNS, "orders", NULL_LIMIT_PCT),
+                Q.unique(changes, ["order_id"], "orders"),
             ]
         )
         Q.enforce(report)
+        state.append(changes, batch_id)
 
     rows = landed_csv_stream(spark, f"{landing_dir}/{ORDER_CSV}", raw.ORDER_COLUMNS, max_files_per_trigger)
     run_available(rows.writeStream.foreachBatch(merge), checkpoint, max_batches)
@@ -89,7 +87,7 @@ def _date_in(dates: set, column: str = "order_date") -> F.Column:
 def daily_sales_stream(
     spark: SparkSession,
     landing_dir: str,
-    state: KeyedState,
+    state: BatchLog,
     store: TableStore,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -97,21 +95,22 @@ def daily_sales_stream(
 ) -> None:
     """Keep daily sales current: each micro-batch recomputes only the dates it changes.
 
-    Affected dates are the dates of the orders a micro-batch brings and of
-    the versions they replace; they are a set of calendar days, collected to
-    the driver.  Only those days are recomputed from the merged order state;
-    the daily table (one row per day) is written as a new version.
+    Affected dates are the dates of the orders a micro-batch brings and of the
+    versions they replace, looked up in earlier micro-batches only, so a replay
+    finds the same dates.  They are a set of calendar days, collected to the
+    driver.  Only those days are recomputed; the daily table (one row per day)
+    is written as a new version.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = C.reduce_orders(C.parse_orders(batch)).select(*C.CONFORMED_ORDER_COLUMNS)
-        ids = changes.select("order_id")
-        affected = set()
-        if state.exists():
-            affected |= {r[0] for r in state.read().join(ids, "order_id", "left_semi").select("order_date").distinct().collect()}
-        touched = state.merge(changes, _latest_orders)
-        affected |= {r[0] for r in touched.join(ids, "order_id", "left_semi").select("order_date").distinct().collect()}
-        recomputed = M.daily_sales(state.read().where(_date_in(affected))).select(*M.DAILY_SALES_COLUMNS)
+        changes = state.stage(C.reduce_orders(C.parse_orders(batch)).select(*C.CONFORMED_ORDER_COLUMNS), batch_id)
+        dates = changes.select("order_date")
+        earlier = state.changes(before=batch_id)
+        if earlier is not None:
+            dates = dates.union(earlier.join(changes.select("order_id"), "order_id", "left_semi").select("order_date"))
+        affected = {r[0] for r in dates.distinct().collect()}
+        recomputed = M.daily_sales(state.read_with(changes, batch_id).where(_date_in(affected))).select(*M.DAILY_SALES_COLUMNS)
+        state.append(changes, batch_id)
         if store.current_path("daily_sales"):
             kept = store.read("daily_sales").where(~F.coalesce(_date_in(affected), F.lit(False)))
             daily = kept.unionByName(recomputed)
@@ -177,7 +176,7 @@ def load_checks(parsed: DataFrame, limit_pct: float = NULL_LIMIT_PCT) -> DataFra
 def checked_order_stream(
     spark: SparkSession,
     landing_dir: str,
-    state: KeyedState,
+    state: BatchLog,
     reports: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -196,7 +195,7 @@ def checked_order_stream(
             F.col("source_file").alias("_source_file"), F.col("ingested_at").alias("_ingested_at")
         )
         good = parsed.join(passed, ["_source_file", "_ingested_at"], "left_semi")
-        state.merge(C.reduce_orders(good).select(*C.CONFORMED_ORDER_COLUMNS), _latest_orders)
+        state.append(C.reduce_orders(good).select(*C.CONFORMED_ORDER_COLUMNS), batch_id)
 
     rows = landed_csv_stream(spark, f"{landing_dir}/{ORDER_CSV}", raw.ORDER_COLUMNS, max_files_per_trigger)
     run_available(rows.writeStream.foreachBatch(merge), checkpoint, max_batches)

@@ -4,11 +4,13 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
+
 from salesmart.operators import metrics as M
 from salesmart.operators.watermark import windowed_counts_replay
 from salesmart.operators.web import accepted_web_orders, split_web_lines
+from salesmart.sources.batch_log import BatchLog
 from salesmart.sources.landing import read_history
-from salesmart.sources.keyed_state import KeyedState
 from salesmart.sources.store import TableStore
 from salesmart.streaming import jobs
 
@@ -53,19 +55,47 @@ def test_stream_conform_equals_batch_conform(spark, scratch):
     ]
     for i, text in enumerate(texts):
         _land(landing, i, f"orders_{i}.csv", header + text, _day(i + 1))
-    state = KeyedState(spark, f"{scratch}/orders", "order_id", buckets=4)
+    state = BatchLog(spark, f"{scratch}/orders", jobs.latest_orders)
     jobs.conform_order_stream(spark, landing, state, f"{scratch}/ck", max_files_per_trigger=1, max_batches=1)
     jobs.conform_order_stream(spark, landing, state, f"{scratch}/ck", max_files_per_trigger=1)
     got = sorted((r.order_id, r.product_id, r.quantity) for r in state.read().collect())
     assert got == [(1, 1, 3), (2, 2, 5), (3, 1, 1)]
     store = TableStore(spark, f"{scratch}/store")
-    daily_state = KeyedState(spark, f"{scratch}/orders2", "order_id", buckets=4)
+    daily_state = BatchLog(spark, f"{scratch}/orders2", jobs.latest_orders)
     jobs.daily_sales_stream(spark, landing, daily_state, store, f"{scratch}/ck2", max_files_per_trigger=1, max_batches=2)
     jobs.daily_sales_stream(spark, landing, daily_state, store, f"{scratch}/ck2", max_files_per_trigger=1)
     daily = sorted(tuple(r) for r in store.read("daily_sales").collect())
     assert daily == sorted(tuple(r) for r in M.daily_sales(state.read()).collect())
 
 
+def test_daily_sales_stay_right_when_a_stop_hits_the_last_write(spark, scratch):
+    """The job stops after it logged a changed order, before it published the daily table."""
+    header = ",".join(COLUMNS) + "\n"
+    landing = f"{scratch}/landing"
+    _land(landing, 0, "orders_0.csv", header + "1,1,1,1,10.00,2025-07-01\n2,1,1,1,10.00,2025-07-01\n", _day(2))
+    _land(landing, 1, "orders_1.csv", header + "1,1,1,1,10.00,2025-07-03\n", _day(4))
+    log, store = BatchLog(spark, f"{scratch}/orders", jobs.latest_orders), TableStore(spark, f"{scratch}/store")
+    run = lambda n: jobs.daily_sales_stream(spark, landing, log, store, f"{scratch}/ck", max_files_per_trigger=1, max_batches=n)
+    run(1)
+    publish, store.publish = store.publish, lambda *a: (_ for _ in ()).throw(OSError("made-up failure"))
+    with pytest.raises(Exception, match="made-up failure"):
+        run(None)
+    store.publish = publish
+    run(None)
+    assert {str(r.order_date): r.total_orders for r in store.read("daily_sales").collect()} == {"2025-07-01": 1, "2025-07-03": 1}
+
+
+def test_a_failed_read_loses_no_orders(spark, scratch):
+    log = BatchLog(spark, f"{scratch}/orders", lambda rows: rows)
+    log.append(spark.createDataFrame([(1,), (2,)], "order_id long"), 0)
+    read, log.spark = log.spark, None
+    with pytest.raises(AttributeError):
+        log.changes(before=1)
+    log.spark = read
+    log.append(spark.createDataFrame([(3,)], "order_id long"), 1)
+    assert sorted(r.order_id for r in log.read().collect()) == [1, 2, 3]
+
+
 def test_watermarked_stream_matches_replay(spark, scratch):
     landing = f"{scratch}/landing"
     loads = [
