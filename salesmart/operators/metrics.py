@@ -255,11 +255,12 @@ def orphan_revenue_reconciliation(daily: DataFrame, ltv: DataFrame, orders: Data
 
     The three cent totals are stacked as rows and folded by one aggregate.
     """
-    orphans = orders.join(customers.select("customer_id"), "customer_id", "left_anti")
+    spent = orders.groupBy("customer_id").agg(F.sum(cents("revenue")).alias("_c"))  # one row for the guest account too
+    orphans = spent.join(customers.select("customer_id"), "customer_id", "left_anti")
     parts = (
         daily.select(F.lit("daily").alias("_part"), cents("total_revenue").alias("_c"))
         .unionByName(ltv.select(F.lit("ltv").alias("_part"), cents("lifetime_value").alias("_c")))
-        .unionByName(orphans.select(F.lit("orphan").alias("_part"), cents("revenue").alias("_c")))
+        .unionByName(orphans.select(F.lit("orphan").alias("_part"), "_c"))
     )
 
     def total(part: str):

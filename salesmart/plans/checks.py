@@ -81,9 +81,15 @@ def check_expected_columns_job(spark: SparkSession, source_dir: str) -> DataFram
     return Q.missing_columns(spark, _raw_tables(spark, source_dir), raw.SOURCE_COLUMNS)
 
 
-def check_schema_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Names and types of the raw order history against those of a clean file."""
-    return Q.schema_differences(spark, raw.order_log(spark, source_dir), ORDER_LOG_EXPECTED_TYPES)
+def check_schema_types_job(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
+    """Names and types of the raw order history against those of a clean file.
+
+    With ``enforce`` the load fails when any column is not as expected.
+    """
+    report = Q.schema_differences(spark, raw.order_log(spark, source_dir), ORDER_LOG_EXPECTED_TYPES)
+    if enforce and (wrong := [r["column_name"] for r in report.where("status != 'ok'").collect()]):  # one row per column
+        raise Q.DataQualityError([f"order_log.schema({c})" for c in wrong])
+    return report
 
 
 def check_value_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
