@@ -68,7 +68,13 @@ def _features(codes: np.ndarray) -> np.ndarray:
     for index, weight in _subsequences(codes):
         for k in range(index.shape[1]):
             out[np.arange(len(codes)), index[:, k]] += weight[:, k]
-    return out / np.maximum(1e-9, np.linalg.norm(out, axis=1, keepdims=True))
+    out /= np.maximum(1e-9, np.sqrt(np.einsum("ij,ij->i", out, out)))[:, None]
+    return out
+
+
+def _in_parts(codes: np.ndarray, rows: int = 64) -> Iterator[np.ndarray]:
+    """Few rows at a time: each takes a megabyte once its subsequences are spread out."""
+    return (codes[i : i + rows] for i in range(0, len(codes), rows))
 
 
 @dataclass
@@ -123,7 +129,7 @@ def train_machine(toxic: list[str], other: list[str], landmarks: int = 200, cost
     kernel = marks @ marks.T
     values, vectors = np.linalg.eigh(kernel.astype(float))
     root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    x = np.concatenate([_features(part) @ marks.T for part in np.array_split(np.concatenate([positive, negative]), 20)]) @ root
+    x = np.concatenate([_features(part) @ marks.T for part in _in_parts(np.concatenate([positive, negative]))]) @ root
     x, y = np.column_stack([x, np.ones(len(x))]), np.r_[np.ones(len(positive)), -np.ones(len(negative))]
     share = np.where(y > 0, len(y) / (2 * len(positive)), len(y) / (2 * len(negative))) * cost / len(y) * 100
     w = np.zeros(x.shape[1])
@@ -134,7 +140,7 @@ def train_machine(toxic: list[str], other: list[str], landmarks: int = 200, cost
         if np.allclose(new, w, atol=1e-8):
             break
         w = new
-    return ToxicityModel(weights=(root @ w[:-1] @ marks).astype(np.float64), bias=float(w[-1]))
+    return ToxicityModel(weights=((root @ w[:-1]).astype(np.float32) @ marks).astype(np.float64), bias=float(w[-1]))
 
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
