@@ -35,7 +35,8 @@ CHUNK_SCHEMA = "part int, chunk int, n_ids bigint, doc_ids array<bigint>, doc_si
 _WHITE = r"\t-\r \x85\xa0  -     　"
 #: Byte-level tokenizers never merge across these pieces.
 _PIECES = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-_CACHE_PIECES = 300_000
+_CACHE_PIECES = 1_000_000
+_TEXTS_AT_ONCE = 200
 
 
 class CachedEncoder:
@@ -54,20 +55,18 @@ class CachedEncoder:
         self.known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if any(a in text for a in self.added):
-            return self._plain([text])[0]
-        pieces = _PIECES.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) > _CACHE_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._plain(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        cut = [None if any(a in text for a in self.added) else _PIECES.findall(text) for text in texts]
+        if len(self.known) > _CACHE_PIECES:
+            self.known.clear()
+        new = list(set().union(*filter(None, cut)).difference(self.known))
+        for at in range(0, len(new), 10_000):
+            self.known.update(zip(new[at : at + 10_000], self._plain(new[at : at + 10_000])))
+        for text, pieces in zip(texts, cut):
+            yield self._plain([text])[0] if pieces is None else b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(1)
@@ -108,9 +107,11 @@ def _chunks(tokenizer: str, end_id: int):
 
         part = 0
         for batch in batches:
-            for part, doc, text in zip(batch["part"], batch["doc_id"].astype("Int64"), batch["text"]):
+            texts = [text or "" for text in batch["text"]]
+            encoded = (e for at in range(0, len(texts), _TEXTS_AT_ONCE) for e in encoder.encode(texts[at : at + _TEXTS_AT_ONCE]))
+            for part, doc, own in zip(batch["part"], batch["doc_id"].astype("Int64"), encoded):
                 docs.append(None if doc is pd.NA else int(doc))
-                ids.append(encoder.encode(text or "") + end)
+                ids.append(own + end)
                 size += len(ids[-1]) // 4
                 if size >= CHUNK_IDS:
                     yield chunk(part)

@@ -84,7 +84,7 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
     start, encoder = 0, token_files.CachedEncoder(path)
     for i, t in enumerate(texts):
         ids = Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(t or ""), "<u4").tolist() == ids
+        assert np.frombuffer(next(encoder.encode([t or ""])), "<u4").tolist() == ids
         assert (got[i].start, got[i].n_tokens) == (start, len(ids) + 1)
         start += len(ids) + 1
     ids = np.random.default_rng(1).integers(0, 1 << 32, 100_001, dtype="<u4")
