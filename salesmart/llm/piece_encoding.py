@@ -16,9 +16,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,12 @@ from salesmart.llm.common import read_table
 
 SPACE = "▁"
 _WORD = re.compile(r" [^ ]*|[^ ]+")
-_CACHE_WORDS = 300_000
+_CACHE_WORDS = 800_000
+
+
+def _exact(score: float) -> float:
+    """A score cut to 20 binary places, so that sums are exact and equal cuts tie."""
+    return round(float(score) * (1 << 20)) / (1 << 20)
 
 
 class PieceCoder:
@@ -41,70 +46,85 @@ class PieceCoder:
         size, self.n_best = file.get_piece_size(), n_best
         plain = [i for i in range(size) if not (file.is_control(i) or file.is_unknown(i) or file.is_byte(i) or file.is_unused(i))]
         by_rank = sorted(plain, key=lambda i: (-file.get_score(i), i))
-        self.pieces = {file.id_to_piece(i): (i, -float(np.log(rank + 2.0))) for rank, i in enumerate(by_rank)}
+        self.pieces = {file.id_to_piece(i): (i, -_exact(np.log(rank + 2.0))) for rank, i in enumerate(by_rank)}
         self.bytes = [file.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_score = -2.0 * float(np.log(size))
-        self.longest = max(map(len, self.pieces))
+        self.byte_score = -2.0 * _exact(np.log(size))
+        #: Every beginning of a piece, with the piece's edge where it is one itself.
+        self.beginnings = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | {p: (s, (i,)) for p, (i, s) in self.pieces.items()}
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        self.known: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
-
-    def _edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For every place of a word, the pieces that end there: start, score, ids."""
-        marked = "".join(SPACE if c == " " else "\0" if c == SPACE else c for c in word)
-        ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
-        for i in range(len(word)):
-            for j in range(i + 1, min(len(word), i + self.longest) + 1):
-                if found := self.pieces.get(marked[i:j]):
-                    ending[j].append((i, found[1], (found[0],)))
+        #: For words met before: ids of the best cut, and the scores of the best few.
+        self.known: dict[str, tuple] = {}
+
+    def _forward(self, word: str) -> tuple[float, list[list[tuple[float, int, float, tuple[int, ...]]]]]:
+        """Viterbi pass: the best score of a word, and for every place the pieces that end there.
+
+        A piece comes as the best score up to its end through it, its start, its own score and its ids.
+        """
+        marked, size, beginning = word.replace(SPACE, "\0").replace(" ", SPACE), len(word), self.beginnings.get
+        ending: list[list] = [[] for _ in range(size + 1)]
+        best = [0.0] + [-float("inf")] * size
+        for i in range(size):
+            so_far = best[i]
             if marked[i] not in self.pieces:
                 raw = word[i].encode("utf-8", "surrogatepass")
-                ending[i + 1].append((i, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
-        return ending
+                score = self.byte_score * len(raw)
+                ending[i + 1].append((so_far + score, i, score, tuple(self.bytes[b] for b in raw)))
+                best[i + 1] = max(best[i + 1], so_far + score)
+            for j in range(i + 1, size + 1):
+                piece = beginning(marked[i:j], False)
+                if piece:
+                    through = so_far + piece[0]
+                    ending[j].append((through, i, *piece))
+                    if through > best[j]:
+                        best[j] = through
+                elif piece is False:  # no piece goes on like this
+                    break
+        return best[-1], ending
 
     def word_cuts(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best cuts of one word as (score, ids), best first."""
-        ending = self._edges(word)
-        best = [0.0]
-        for edges in ending[1:]:
-            best.append(max(best[i] + score for i, score, _ in edges))
-        order, found = count(), []
-        queue = [(-best[-1], len(word), next(order), 0.0, None)]
-        while queue and len(found) < self.n_best:
-            _, at, _, done, tail = heapq.heappop(queue)
+        best, ending = self._forward(word)
+        order, found, push, pop = 0, [], heapq.heappush, heapq.heappop
+        queue = [(-best, order, len(word), 0.0, None)]
+        while queue:
+            _, _, at, done, tail = pop(queue)
             if at == 0:
                 ids: list[int] = []
                 while tail:
                     ids += tail[0]
                     tail = tail[1]
                 found.append((done, tuple(ids)))
+                if len(found) == self.n_best:
+                    break
                 continue
-            for i, score, ids in ending[at]:
-                heapq.heappush(queue, (-round(best[i] + score + done, 9), i, next(order), done + score, (ids, tail)))
+            for through, i, score, own in ending[at]:
+                order -= 1  # of equal scores, the latest found goes on first
+                push(queue, (-through - done, order, i, done + score, (own, tail)))
         return found
 
-    def encode(self, text: str) -> tuple[list[int], list[float]]:
+    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
         """Ids of the best segmentation of a text, and the scores of the best few."""
-        words, known = _WORD.findall(text), self.known
+        known = self.known
         if len(known) > _CACHE_WORDS:
             known.clear()
-        ids: list[int] = []
-        total, losses = 0.0, []
-        for word in words:
+        ids, total, losses = [], 0.0, []
+        for word in _WORD.findall(text):
             cuts = known.get(word)
             if cuts is None:
-                cuts = known[word] = self.word_cuts(word)
-            ids += cuts[0][1]
-            total += cuts[0][0]
-            if len(cuts) > 1:
-                losses.append((cuts[0][0] - cuts[1][0], word))
+                found = self.word_cuts(word)
+                cuts = known[word] = (array("i", found[0][1]).tobytes(), *[score for score, _ in found])
+            ids.append(cuts[0])
+            total += cuts[1]
+            if len(cuts) > 2:
+                losses.append((cuts[1] - cuts[2], word))
         scores = [0.0]
         for _, word in heapq.nsmallest(self.n_best - 1, losses):  # other words can't be in the best few
-            cuts = known[word]
-            scores = heapq.nsmallest(self.n_best, (s + cuts[0][0] - c for s in scores for c, _ in cuts))
-        return ids, [total - s for s in scores]
+            _, best, *others = known[word]
+            scores = heapq.nsmallest(self.n_best, (s + best - c for s in scores for c in (best, *others)))
+        return np.frombuffer(b"".join(ids), np.int32), [total - s for s in scores]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "surrogatepass")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
 
 
 @lru_cache(1)
@@ -129,7 +149,7 @@ def encode_pieces(docs: DataFrame, model: str, n_best: int = 2) -> DataFrame:
                 texts = [t or "" for t in part["text"]]
                 coded = [coder.encode(t) for t in texts]
                 yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "ids": [np.array(ids, np.int32) for ids, _ in coded], "n_tokens": [len(ids) for ids, _ in coded],
+                    "doc_id": part["doc_id"].to_numpy(), "ids": [ids for ids, _ in coded], "n_tokens": [len(ids) for ids, _ in coded],
                     "scores": [s for _, s in coded], "exact": [coder.decode(ids) == t for t, (ids, _) in zip(texts, coded)],
                 })
 

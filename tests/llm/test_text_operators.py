@@ -110,12 +110,21 @@ def test_chats_parse_back(spark):
 def test_piece_coder_finds_the_best_cuts_and_decodes(texts):
     coder = piece_encoding.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), n_best=4)
 
+    def cuts_of(word):
+        """Scores of all ways to cut a word, straight from the vocabulary."""
+        if not word:
+            return [0.0]
+        found = []
+        for n in range(1, len(word) + 1):
+            piece = coder.pieces.get(word[:n].replace("▁", "\0").replace(" ", "▁"))
+            if piece:
+                found += [piece[1] + rest for rest in cuts_of(word[n:])]
+            elif n == 1:
+                found += [coder.byte_score * len(word[0].encode()) + rest for rest in cuts_of(word[1:])]
+        return found
+
     def all_cuts(word):
-        ending = coder._edges(word)
-        cuts = [[0.0]]
-        for edges in ending[1:]:
-            cuts.append([c + s for i, s, _ in edges for c in cuts[i]])
-        return sorted(cuts[-1], reverse=True)
+        return sorted(cuts_of(word), reverse=True)
 
     for word in (" letters", "abc", " 漢a", "▁"):
         assert np.allclose([s for s, _ in coder.word_cuts(word)], all_cuts(word)[:4])
