@@ -111,11 +111,15 @@ def late_arriving_orders(order_log: DataFrame, max_lateness_hours: float = 48.0)
 def load_summary(log: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
     """Per load of one landed table: rows, exact duplicates, keys and whether it is a retry."""
     key = columns[0]
-    per_load = log.groupBy("_source_file", "_ingested_at").agg(
+    per_key = log.groupBy("_source_file", "_ingested_at", key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*columns)).alias("distinct_rows"),
-        F.count_distinct(key).alias("distinct_keys"),
-        F.count_if(F.col(key).isNull()).alias("null_keys"),
+    )
+    per_load = per_key.groupBy("_source_file", "_ingested_at").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.count(key).alias("distinct_keys"),
+        F.sum(F.when(F.col(key).isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
     )
     earlier = Window.partitionBy("_source_file").orderBy("_ingested_at")
     return per_load.select(

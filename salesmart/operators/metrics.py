@@ -98,7 +98,7 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
         .agg(
             *_revenue_aggregates(),
             F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("order_date").alias("active_days"),
+            F.size(F.collect_set("order_date")).cast("bigint").alias("active_days"),  # 31 at most
         )
         .select(
             "month_start",

@@ -1,10 +1,11 @@
 """The web-order feed: JSON lines parsed with a declared schema.
 
-Each line is parsed once with ``from_json``; numbers and strings are both
-read as text (the declared type of every field is ``string``) and then typed
-with the same lenient rules as the CSV feed.  A line is accepted when its
-``order_id`` parses; empty lines, invalid JSON, non-objects and lines without
-a usable ``order_id`` are quarantined with their file and load time.
+Each line is parsed once, by strict JSON rules; numbers and strings are both
+read as text, digit for digit, and then typed with the same lenient rules as the
+CSV feed.  A line is accepted when it is one whole object and its ``order_id``
+parses; empty lines, invalid JSON (text after the object and repeated keys
+included), non-objects and lines without a usable ``order_id`` are quarantined
+with their file and load time.
 Unknown fields (``channel``, ``meta``, ``coupon`` ...) are ignored.
 """
 
@@ -21,20 +22,26 @@ from salesmart.functions.parsing import (
 )
 
 WEB_FIELDS = ("order_id", "customer_id", "product_id", "quantity", "unit_price", "order_ts")
-WEB_SCHEMA = ", ".join(f"{f} string" for f in WEB_FIELDS) + ", _corrupt string"
+WEB_SCHEMA = f"struct<{', '.join(f'{f}: string' for f in WEB_FIELDS)}>"
 WEB_ORDER_COLUMNS = (*WEB_FIELDS, "_ingested_at", "_source_file")
 QUARANTINE_COLUMNS = ("value", "_ingested_at", "_source_file", "reason")
 
 
 def parse_web_lines(order_json: DataFrame) -> DataFrame:
     """Every line with its parsed (text) fields, typed fields and an ``_accepted`` flag."""
-    parsed = order_json.select(
+    # The parser ignores what follows a complete value, so each line is put into a list with an end mark.
+    listed = order_json.select(
         "value",
         "_ingested_at",
         "_source_file",
-        F.from_json(
-            "value", WEB_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-        ).alias("_j"),
+        F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"end"]'))).alias("_v"),
+    )
+    one_value = (F.try_variant_get("_v", "$[1]", "string") == "end") & F.try_variant_get("_v", "$[2]", "variant").isNull()
+    parsed = listed.select(
+        "value",
+        "_ingested_at",
+        "_source_file",
+        F.when(one_value, F.try_variant_get("_v", "$[0]", WEB_SCHEMA)).alias("_j"),
     )
     typed = parsed.select(
         "value",
@@ -46,7 +53,7 @@ def parse_web_lines(order_json: DataFrame) -> DataFrame:
         parse_timestamp("_j.order_ts", allow_utc_suffix=True).alias("order_ts"),
         "_ingested_at",
         "_source_file",
-        F.col("_j._corrupt").alias("_corrupt"),
+        F.col("_j").isNull().alias("_invalid"),
     )
     return typed.withColumn("_accepted", F.col("order_id").isNotNull())
 
@@ -55,7 +62,7 @@ def _reason() -> F.Column:
     v = F.col("value")
     return (
         F.when(v.isNull() | (F.trim(v) == ""), F.lit("empty_line"))
-        .when(F.col("_corrupt").isNotNull(), F.lit("invalid_json"))
+        .when(F.col("_invalid"), F.lit("invalid_json"))
         .otherwise(F.lit("order_id_missing_or_invalid"))
     )
 

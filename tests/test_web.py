@@ -34,3 +34,22 @@ def test_accepted_lines_are_typed_and_bad_lines_quarantined(spark):
     reasons = sorted(r.reason for r in rejected.collect())
     assert reasons == sorted(["invalid_json", "order_id_missing_or_invalid", "invalid_json", "empty_line", "invalid_json", "order_id_missing_or_invalid"])
     assert all(r._source_file == "web_orders_test.json" for r in rejected.collect())
+
+
+def test_numbers_stay_exact_and_invalid_json_is_quarantined(spark):
+    good = [
+        '{"order_id": 900000000001.0, "unit_price": 12345678.90}',
+        ' {"order_id": 900000000002, "unit_price": 0.0005} ',
+    ]
+    bad = [
+        '{"order_id": 1} and more',
+        '{"order_id": 1}] more',
+        '{"order_id": 1}, {"order_id": 2}',
+        '{"order_id": 1}, "end"',
+        "{'order_id': 1}",
+        '{"order_id": 1, "unit_price": NaN}',
+    ]
+    df = spark.createDataFrame([(v, T, "web_orders_test.json") for v in good + bad], "value string, _ingested_at timestamp, _source_file string")
+    accepted, rejected = split_web_lines(df)
+    assert sorted((r.order_id, float(r.unit_price)) for r in accepted.collect()) == [(900000000001, 12345678.9), (900000000002, 0.0005)]
+    assert sorted((r.value, r.reason) for r in rejected.collect()) == sorted((v, "invalid_json") for v in bad)
