@@ -81,39 +81,40 @@ def line_classes(lines: DataFrame) -> DataFrame:
     return connected_components(link_buckets(crowded, confirm, some.select("id", "n"), near))
 
 
-def dedup_lines(docs: DataFrame, min_contexts: int = 10) -> DataFrame:
+def dedup_lines(docs: DataFrame) -> DataFrame:
     """Drop repeated lines from every text and keep all columns of ``docs``.
 
-    A line goes if a matching line stands earlier in the same text, or if its
-    class stands between many different neighbours across texts (``min_contexts``
-    different lines before it and after it) and this isn't its first place by
-    ``doc_id`` and position.  Lines of copied texts keep the same neighbours, so
-    copies stay whole for a document-level step.  Blank lines always stay; null
-    texts stay null.  Adds ``n_lines_removed``, and replaces a column of that name.
+    A line goes if a matching line stands earlier in the same text.  It also goes
+    if a matching line stands in an earlier text (by ``doc_id``) that differs from
+    this one in other lines.  A passage of several lines goes the same way, as all
+    its lines are shared by the same texts.  Texts made of the same lines are copies
+    and are treated alike, so they stay whole for a document-level step.  Blank
+    lines always stay; null texts stay null.  Adds ``n_lines_removed``, and replaces
+    a column of that name.
     """
     docs = docs.drop("n_lines_removed")
-    cut = F.split("text", "\n")
-    near = F.transform(cut, lambda line, i: F.struct(line.alias("line"), F.xxhash64(F.get(cut, i - 1)).alias("before"), F.xxhash64(F.get(cut, i + 1)).alias("after")))
-    placed = docs.select("doc_id", F.xxhash64("text").alias("t"), F.posexplode(near).alias("at", "l")).select("doc_id", "t", "at", "l.*")
+    key = F.xxhash64("doc_id", F.lit("\n"), "text")
+    placed = docs.select("doc_id", key.alias("t"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     placed = placed.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     classes = line_classes(placed.select("line"))
-    placed = placed.select("doc_id", "t", "at", "before", "after", F.xxhash64("line").alias("id")).join(classes, "id", "left")
-    placed = staged(placed.select("doc_id", "t", "at", "before", "after", F.coalesce("component", "id").alias("class")), "places")
-
-    first = placed.groupBy("class", "doc_id", "t").agg(F.min("at").alias("first_here"))
-    sides = placed.select("class", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("h")), F.struct(F.lit(1).alias("side"), F.col("after").alias("h")))).alias("s"))
-    contexts = sides.distinct().groupBy("class").agg(F.least(F.sum(F.when(F.col("s.side") == 0, 1).otherwise(0)), F.sum(F.col("s.side"))).alias("contexts"))
-    start = first.groupBy("class").agg(F.min(F.struct("doc_id", "t", "first_here")).alias("start"))
-    common = contexts.where(F.col("contexts") >= min_contexts).join(start, "class").select("class", "start")
-
-    here = ["class", "doc_id", "t"]
-    repeated = placed.join(first, here).where("at > first_here").select("doc_id", "t", "at")
-    elsewhere = placed.join(common, "class").where(F.struct("doc_id", "t", F.col("at").alias("first_here")) != F.col("start")).select("doc_id", "t", "at")
-    removed = repeated.unionByName(elsewhere).groupBy("doc_id", "t").agg(F.collect_set("at").alias("gone"))
-
-    same = (F.xxhash64("d.text") == F.col("r.t")) & F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
-    joined = docs.alias("d").join(removed.alias("r"), same, "left")
-    left = F.array_join(F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("r.gone", i)), "\n")
+    placed = placed.select("doc_id", "t", "at", F.xxhash64("line").alias("id")).join(classes, "id", "left")
+    placed = placed.groupBy("doc_id", "t", F.coalesce("component", "id").alias("class")).agg(F.array_sort(F.collect_set("at")).alias("places"))
+    placed = staged(placed, "places")
+
+    both = [F.bit_xor(F.xxhash64("class", F.lit(seed))) for seed in range(2)]
+    contents = placed.groupBy("t").agg(F.xxhash64(F.count("class"), *both).alias("content"))
+    placed = staged(placed.join(contents, "t"), "contents")
+    ends = [F.min("content").alias("low"), F.max("content").alias("high"), F.min(F.struct("doc_id", "content")).alias("first")]
+    shared = placed.groupBy("class").agg(*ends).where("low != high").select("class", F.col("first.content").alias("keeper"))
+
+    elsewhere = placed.join(shared, "class").where("content != keeper").select("t", F.slice("places", 1, 1).alias("places"))
+    repeated = placed.where(F.size("places") > 1).select("t", F.expr("slice(places, 2, size(places) - 1)").alias("places"))
+    removed = repeated.unionByName(elsewhere).groupBy("t").agg(F.flatten(F.collect_list("places")).alias("gone"))
+
+    joined = docs.withColumn("_t", key).alias("d").join(removed.alias("r"), F.col("d._t") == F.col("r.t"), "left")
+    # The one-element array holds the cut text, so that it is cut once and not once per line.
+    stay = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "r.gone"), lambda i: F.get(lines, i))
+    left = F.array_join(F.get(F.transform(F.array(F.split("d.text", "\n")), stay), F.lit(0)), "\n")
     text = F.when(F.col("r.gone").isNull(), F.col("d.text")).otherwise(left).alias("text")
     columns = [text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
     return joined.select(*columns, F.coalesce(F.size("r.gone"), F.lit(0)).alias("n_lines_removed"))

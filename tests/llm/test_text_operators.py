@@ -75,6 +75,16 @@ def test_line_dedup_drops_repeats_and_boilerplate(spark):
     assert got[20] == ("the same words stand here twice\n", 1) and got[21] == (None, 0) and got[22] == ("", 0)
 
 
+def test_line_dedup_drops_passages_and_footers_but_keeps_copies_whole(spark):
+    passage = "The first line of a shared passage\nand the second line that always follows it"
+    rows = [(1, f"{passage}\nonly the first text says so\nA footer at the very end"), (2, f"{passage}\nonly the first text says so\nA footer at the very end")]
+    rows += [(3, f"something else altogether\n{passage}"), (4, "a fourth text, unlike the others\nA footer at the very end"), (None, f"{passage}\nwithout an id, twice\nwithout an id, twice")]
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in line_dedup.dedup_lines(spark.createDataFrame(rows[:4], "doc_id bigint, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (rows[1][1], 0), 3: ("something else altogether", 2), 4: ("a fourth text, unlike the others", 1)}
+    [row] = line_dedup.dedup_lines(spark.createDataFrame(rows[4:], "doc_id bigint, text string")).collect()
+    assert (row.text, row.n_lines_removed) == (f"{passage}\nwithout an id, twice", 1)
+
+
 def test_token_files_round_trip(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
