@@ -1,10 +1,10 @@
 """Licence scan: known licence sentences first, then licences as sequences of them.
 
-A text is cut into sentences, each is normalised and looked up among known
-licence sentences.  The identifiers found, in text order, are matched against
-an ordered list of rules; the longest wording comes first, and a matched
-sequence is used up, so a three-clause licence isn't also reported as its
-two-clause form.
+A text is normalised so that line breaks, comment signs and case don't matter,
+and known licence sentences are looked up in it.  The identifiers found, in text
+order, are matched against an ordered list of rules; the longest wording comes
+first, and a matched sequence is used up, so a three-clause licence isn't also
+reported as its two-clause form.  SPDX lines name their licences themselves.
 """
 
 from __future__ import annotations
@@ -14,27 +14,63 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import read_table
 
-#: Normalised licence sentence -> identifier.
+_UNDER = r"(?:under|subject to) (?:the terms of )?(?:the |an? )?"
+_GNU = r"gnu (?:(?:lesser|library|affero) )?general public licen[sc]e"
+
+
+def _gnu(kind: str, version: str, dated: str) -> str:
+    """A notice under a GNU licence, or the heading of the licence itself."""
+    name = f"gnu {kind}general public licen[sc]e "
+    return f"(?:{_UNDER}{name}(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?{version}|{name}version {version} {dated})"
+
+
+def _cc(short: str, long: str) -> str:
+    return f"{_UNDER}(?:cc {short}|creative commons {long}) 4 0(?: international)?(?: public)?(?: licen[sc]e)?"
+
+
+#: Pattern of a normalised licence sentence, or of the part that tells it -> identifier.
+#: Tried in this order.  A sentence end is ``|``.
 SENTENCES = {
-    "released under the mit license": "mit-named",
-    "licensed under the mit license": "mit-named",
-    "this project is licensed under the mit license": "mit-named",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
+    "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software": "mit-notice",
     "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "mit-warranty",
-    "licensed under the apache license version 2 0": "apache2-named",
-    "licensed under the apache license version 2 0 the license": "apache2-named",
-    "you may not use this file except in compliance with the license": "apache2-compliance",
-    "this work is licensed under the gnu general public license version 3": "gpl3-named",
-    "licensed under the gnu general public license version 3": "gpl3-named",
-    "licensed under the gnu general public license version 2": "gpl2-named",
-    "licensed under cc by 4 0": "cc-by4-named",
-    "licensed under cc by sa 4 0": "cc-by-sa4-named",
-    "licensed under cc by nc 4 0": "cc-by-nc4-named",
+    f"{_UNDER}mit licen[sc]e": "mit-named",
+    r"(?<=\| )(?:the )?mit license(?: mit)?(?= \|)": "mit-title",
+    f"{_UNDER}apache licen[sc]e (?:version |v ?)?2(?: 0)?(?: the license)?": "apache2-named",
+    "apache license version 2 0 january 2004": "apache2-named",
+    "you may not use this (?:file|software|work) except in compliance with the license": "apache2-compliance",
+    "you may obtain a copy of the license at": "apache2-copy",
+    "software distributed under the license is distributed on an as is basis": "apache2-basis",
+    "see the license for the specific language governing permissions and limitations under the license": "apache2-limits",
+    _gnu("affero ", "3(?: 0)?", "19 november 2007"): "agpl3-named",
+    _gnu("lesser ", "3(?: 0)?", "29 june 2007"): "lgpl3-named",
+    _gnu("lesser ", "2 1", "february 1999"): "lgpl21-named",
+    _gnu("(?:library|lesser) ", "2(?: 0)?", "june 1991"): "lgpl2-named",
+    _gnu("", "3(?: 0)?", "29 june 2007"): "gpl3-named",
+    _gnu("", "2(?: 0)?", "june 1991"): "gpl2-named",
+    f"see the {_GNU} for more details": "gnu-details",
+    f"you should have received a copy of the {_GNU}": "gnu-copy",
+    f"{_UNDER}mozilla public licen[sc]e (?:version |v ?)?2 0": "mpl2-named",
+    "mozilla public license version 2 0(?= \\|)": "mpl2-named",
+    f"{_UNDER}eclipse public licen[sc]e (?:version |v ?)?2 0": "epl2-named",
+    "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted(?= \\|)": "0bsd-grant",
+    f"{_UNDER}isc licen[sc]e": "isc-named",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license": "boost-grant",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely": "zlib-grant",
+    "this is free and unencumbered software released into the public domain": "unlicense-grant",
+    _cc("by nc sa", "attribution non ?commercial share ?alike"): "cc-by-nc-sa4-named",
+    _cc("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s"): "cc-by-nc-nd4-named",
+    _cc("by nc", "attribution non ?commercial"): "cc-by-nc4-named",
+    _cc("by sa", "attribution share ?alike"): "cc-by-sa4-named",
+    _cc("by nd", "attribution no ?deriv(?:ative)?s"): "cc-by-nd4-named",
+    _cc("by", "attribution"): "cc-by4-named",
+    f"{_UNDER}(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?(?: licen[sc]e)?": "cc0-named",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement",
+    "neither the name of [a-z0-9 ]{1,100} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement",
+    "spdx license identifier": "spdx",
     "all rights reserved": "reserved",
 }
 
@@ -44,41 +80,75 @@ RULES = (
     ("BSD-2-Clause", "bsd-grant bsd-source bsd-binary"),
     ("MIT", "mit-grant mit-notice mit-warranty"),
     ("MIT", "mit-named"),
+    ("MIT", "mit-title"),
     ("Apache-2.0", "apache2-named apache2-compliance"),
     ("Apache-2.0", "apache2-named"),
+    ("AGPL-3.0", "agpl3-named"),
+    ("LGPL-3.0", "lgpl3-named"),
+    ("LGPL-2.1", "lgpl21-named"),
+    ("LGPL-2.0", "lgpl2-named"),
     ("GPL-3.0", "gpl3-named"),
     ("GPL-2.0", "gpl2-named"),
+    ("MPL-2.0", "mpl2-named"),
+    ("EPL-2.0", "epl2-named"),
+    ("ISC", "isc-grant"),
+    ("ISC", "isc-named"),
+    ("0BSD", "0bsd-grant"),
+    ("BSL-1.0", "boost-grant"),
+    ("Zlib", "zlib-grant"),
+    ("Unlicense", "unlicense-grant"),
     ("CC-BY-4.0", "cc-by4-named"),
     ("CC-BY-SA-4.0", "cc-by-sa4-named"),
     ("CC-BY-NC-4.0", "cc-by-nc4-named"),
+    ("CC-BY-ND-4.0", "cc-by-nd4-named"),
+    ("CC-BY-NC-SA-4.0", "cc-by-nc-sa4-named"),
+    ("CC-BY-NC-ND-4.0", "cc-by-nc-nd4-named"),
+    ("CC0-1.0", "cc0-named"),
     ("All rights reserved", "reserved"),
 )
 
 #: Every known sentence has one of these; texts without any are not cut up.
-HINT = r"(?i)licen[sc]e|rights\s+reserved|permission|redistribut|warrant"
+HINT = r"(?i)licen[sc]e|rights\s+reserved|permission|redistribut|warrant|unencumbered|under\s+(?:a\s+|the\s+)?(?:cc|creative)"
+
+_SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+_SPDX = rf"(?i)SPDX-License-Identifier:[ \t]*(\(*{_SPDX_ID}\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*{_SPDX_ID}\)*)*)"
 
 
 def _sentences(text: str) -> Column:
-    """Normalised sentences; a line that goes on in lower case is joined to the one before."""
-    joined = F.regexp_replace(text, r"(?<![.:;!?\n])\r?\n[ \t#*/;-]*(?=[a-z(])", " ")
-    cut = F.split(joined, r"(?<=[.:;!?])\s+|\n+")
-    hinted = F.filter(cut, lambda s: s.rlike(HINT + r"|copyright|compliance"))
-    return F.transform(hinted, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^a-z0-9]+", " ")))
+    """Normalised sentences that may speak of a licence; they end at a full stop or a blank line, not at a line's end."""
+    without_links = F.regexp_replace(F.lower(text), r"https?://[^\s<>\"')]*[^\s<>\"').,;]", " ")
+    ends = F.regexp_replace(without_links, r"(?<!\bv)[.!?]+(?=[\s\"')]|$)|\n[\s#*/;%-]*\n", "|")
+    plain = F.regexp_replace(F.regexp_replace(ends, r"[^a-z0-9|]+", " "), r" ?\| ?", "|")
+    return F.filter(F.split(plain, r"\|"), lambda s: s.rlike(HINT + "|copyright|compliance"))
+
+
+def _spdx_names(text: str) -> Column:
+    """The licences that SPDX lines name, without exceptions and without the suffixes for later versions."""
+    names = F.create_map(*[F.lit(x) for name in sorted({name for name, _ in RULES}) for x in (name.lower(), name)])
+    lines = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)), " AND ")
+    ids = F.regexp_extract_all(F.regexp_replace(lines, rf"(?i)\s+WITH\s+\(*{_SPDX_ID}", ""), F.lit(_SPDX_ID), F.lit(0))
+    ids = F.filter(ids, lambda i: ~F.lower(i).isin("or", "and"))
+    short = F.transform(ids, lambda i: F.regexp_replace(i, r"(?i)(?:-only|-or-later|\+)$", ""))
+    return F.transform(short, lambda i: F.coalesce(F.try_element_at(names, F.lower(i)), i))
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
     """Licences named or quoted in every text, one row per row of ``docs``.
 
     Returns ``doc_id``; ``sentence_ids``, the known licence sentences in text
-    order; ``licenses``, the distinct licences in rule order; ``n_unknown``, the
-    sentences that speak of a licence but aren't known.  Texts that are null,
-    empty or without licence words give empty lists and 0.
+    order; ``licenses``, the distinct licences in rule order, then others that
+    SPDX lines name; ``n_unknown``, the sentences that speak of a licence but hold
+    no known one.  Texts that are null, empty or without licence words give empty
+    lists and 0.
     """
     none = F.array().cast("array<string>")
-    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    docs = docs.select("doc_id", F.when(F.col("text").rlike(HINT), _sentences("text")).otherwise(none).alias("sentences"))
-    docs = docs.select("doc_id", F.coalesce("sentences", none).alias("sentences"))
-    docs = docs.select("*", F.filter(F.transform("sentences", lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull()).alias("sentence_ids"))
+    hinted = F.col("text").rlike(HINT)
+    docs = docs.select("doc_id", F.when(hinted, _sentences("text")).alias("sentences"), F.when(hinted, _spdx_names("text")).alias("spdx"))
+    marked = F.concat(F.lit("| "), F.array_join(F.transform("sentences", lambda s: F.trim(s)), " | "), F.lit(" |"))
+    for pattern, name in SENTENCES.items():
+        marked = F.regexp_replace(marked, rf"(?<!\bnot )(?<![a-z0-9<-]){pattern}(?![a-z0-9>-])", f"<{name}>")
+    docs = docs.select("doc_id", F.coalesce("spdx", none).alias("spdx"), F.coalesce(marked, F.lit("")).alias("marked"))
+    docs = docs.select("*", F.regexp_extract_all("marked", F.lit("<([a-z0-9-]+)>"), F.lit(1)).alias("sentence_ids"))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f" {ids.replace(' ', '  ')} ").alias("ids")) for name, ids in RULES])
     text = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
 
@@ -89,9 +159,9 @@ def license_scan(docs: DataFrame) -> DataFrame:
             F.when(found, F.concat(state["names"], F.array(rule["name"]))).otherwise(state["names"]).alias("names"),
         )
 
-    licenses = F.aggregate(rules, F.struct(text.alias("left"), none.alias("names")), match, lambda s: F.array_distinct(s["names"]))
-    unknown = F.filter("sentences", lambda s: s.rlike("licen[sc]e") & F.try_element_at(known, s).isNull())
-    return docs.select("doc_id", "sentence_ids", licenses.alias("licenses"), F.size(unknown).cast("bigint").alias("n_unknown"))
+    licenses = F.aggregate(rules, F.struct(text.alias("left"), none.alias("names")), match, lambda s: s["names"])
+    unknown = F.filter(F.split("marked", r"\|"), lambda s: s.rlike("licen[sc]e") & ~s.contains("<"))
+    return docs.select("doc_id", "sentence_ids", F.array_distinct(F.concat(licenses, "spdx")).alias("licenses"), F.size(unknown).cast("bigint").alias("n_unknown"))
 
 
 def license_scan_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,6 +108,71 @@ def test_licences_by_sentence_sequence(spark):
     assert got == {1: (["MIT"], 0), 2: (["BSD-3-Clause"], 0), 3: (["BSD-2-Clause"], 0), 4: ([], 0), 5: ([], 1)}
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY."""
+GNU_TEXT = """# This {0} is free software{1} you can redistribute it and/or modify
+# it under the terms of the GNU {2}General Public License as published by
+# the Free Software Foundation{3} either version {4} of the License, or
+# (at your option) any later version.
+#
+# This {0} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {2}General Public License for more details.
+#
+# You should have received a copy of the GNU {2}General Public License
+# along with this {0}.  If not, see <https://www.gnu.org/licenses/>."""
+APACHE_TEXT = """ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License."""
+MPL_TEXT = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""
+
+
+def test_licences_in_their_original_wrapping(spark):
+    cases = [
+        (MIT_TEXT, ["MIT"]), (MIT_TEXT.removeprefix("MIT License"), ["MIT"]), (APACHE_TEXT, ["Apache-2.0"]), (MPL_TEXT, ["MPL-2.0"]), (ISC_TEXT, ["ISC"]),
+        (GNU_TEXT.format("program", ":", "", ",", "3"), ["GPL-3.0"]), (GNU_TEXT.format("program", ";", "", ";", "2"), ["GPL-2.0"]),
+        (GNU_TEXT.format("library", ";", "Lesser ", ";", "2.1"), ["LGPL-2.1"]), (GNU_TEXT.format("program", ":", "Affero ", ",", "3"), ["AGPL-3.0"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR mit) */", ["GPL-2.0", "MIT"]), ("# SPDX-License-Identifier: Artistic-2.0\nimport os", ["Artistic-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]), ("It is not under the MIT License.", []),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    got = {r.doc_id: (r.licenses, r.n_unknown) for r in license_scan.license_scan(docs).collect()}
+    assert got == {i: (names, int(not names)) for i, (_, names) in enumerate(cases)}
+
+
 def test_chats_parse_back(spark):
     texts = ["plain", "</s>[INST] ok [/INST]", r"<\/s> and [\\INST]", "ends with <", None, "", "[/INST", "a\nb\n"]
     rows = [(1, i, ["user", "assistant", "a\nrole</s>", None][i % 4], t) for i, t in enumerate(texts)]
