@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.llm.common import read_table
 
 SPACE = "▁"
-_WORD = re.compile(r" [^ ]*|[^ ]+")
+#: A run of spaces belongs to the word after it: some pieces are made of several spaces.
+_WORD = re.compile(r" +[^ ]*|[^ ]+")
 _CACHE_WORDS = 800_000
 
 

@@ -203,6 +203,7 @@ def test_piece_coder_finds_the_best_cuts_and_decodes(texts):
 
     for word in (" letters", "abc", " 漢a", "▁"):
         assert np.allclose([s for s, _ in coder.word_cuts(word)], all_cuts(word)[:4])
+    assert np.allclose(coder.encode("if a:\n    b  c")[1], all_cuts("if a:\n    b  c")[:4])
     both = sorted((a + b for a in all_cuts(" some") for b in all_cuts(" text")), reverse=True)[:4]
     assert np.allclose(coder.encode(" some text")[1], both)
     for t in texts:
