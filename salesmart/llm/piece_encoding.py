@@ -23,6 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.llm.common import read_table
 
@@ -53,7 +54,7 @@ class PieceCoder:
         #: Every beginning of a piece, with the piece's edge where it is one itself.
         self.beginnings = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | {p: (s, (i,)) for p, (i, s) in self.pieces.items()}
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        #: For words met before: ids of the best cut, and the scores of the best few.
+        #: For words met before: ids and score of the best cut, then those of the next ones.
         self.known: dict[str, tuple] = {}
 
     def _forward(self, word: str) -> tuple[float, list[list[tuple[float, int, float, tuple[int, ...]]]]]:
@@ -103,26 +104,33 @@ class PieceCoder:
                 push(queue, (-through - done, order, i, done + score, (own, tail)))
         return found
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation of a text, and the scores of the best few."""
+    def encode(self, text: str) -> tuple[list[np.ndarray], list[float]]:
+        """Ids and scores of the best few segmentations of a text, best first."""
         known = self.known
         if len(known) > _CACHE_WORDS:
             known.clear()
-        ids, total, losses = [], 0.0, []
-        for word in _WORD.findall(text):
+        words, total, losses = [], 0.0, []
+        for at, word in enumerate(_WORD.findall(text)):
             cuts = known.get(word)
             if cuts is None:
-                found = self.word_cuts(word)
-                cuts = known[word] = (array("i", found[0][1]).tobytes(), *[score for score, _ in found])
-            ids.append(cuts[0])
+                cuts = known[word] = tuple(x for score, ids in self.word_cuts(word) for x in (array("i", ids).tobytes(), score))
+            words.append(cuts)
             total += cuts[1]
             if len(cuts) > 2:
-                losses.append((cuts[1] - cuts[2], word))
-        scores = [0.0]
-        for _, word in heapq.nsmallest(self.n_best - 1, losses):  # other words can't be in the best few
-            _, best, *others = known[word]
-            scores = heapq.nsmallest(self.n_best, (s + best - c for s in scores for c in (best, *others)))
-        return np.frombuffer(b"".join(ids), np.int32), [total - s for s in scores]
+                losses.append((cuts[1] - cuts[3], at))
+        best = [(0.0, ())]  # what is lost against the best segmentation, and the words cut otherwise
+        for _, at in heapq.nsmallest(self.n_best - 1, losses):  # other words can't be cut otherwise in the best few
+            cuts = words[at]
+            others = [(cuts[1] - cuts[k + 1], ((at, k),)) for k in range(2, len(cuts), 2)]
+            best = heapq.nsmallest(self.n_best, ((lost + more, changed + change) for lost, changed in best for more, change in ((0.0, ()), *others)))
+        parts, found = [cuts[0] for cuts in words], []
+        for _, changed in best:
+            for at, k in changed:
+                parts[at] = words[at][k]
+            found.append(np.frombuffer(b"".join(parts), np.int32))
+            for at, _ in changed:
+                parts[at] = words[at][0]
+        return found, [total - lost for lost, _ in best]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
@@ -137,9 +145,10 @@ def encode_pieces(docs: DataFrame, model: str, n_best: int = 2) -> DataFrame:
     """Encode every text; ``model`` must be readable on every executor.
 
     Returns one row per row of ``docs``: ``doc_id``; ``ids`` of the best
-    segmentation; ``n_tokens``; ``scores`` of the ``n_best`` best segmentations,
-    best first, fewer if there are fewer; ``exact``, true when decoding gives the
-    text back.  Null and empty texts have no ids and one score of 0.
+    segmentation; ``n_tokens``, their number; ``segmentations``, the ids of each of
+    the ``n_best`` best segmentations, best first, fewer if there are fewer;
+    ``scores``, one for each of them; ``exact``, true when decoding any of them gives
+    the text back.  Null and empty texts have one segmentation without ids, scored 0.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,11 +159,13 @@ def encode_pieces(docs: DataFrame, model: str, n_best: int = 2) -> DataFrame:
                 texts = [t or "" for t in part["text"]]
                 coded = [coder.encode(t) for t in texts]
                 yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "ids": [ids for ids, _ in coded], "n_tokens": [len(ids) for ids, _ in coded],
-                    "scores": [s for _, s in coded], "exact": [coder.decode(ids) == t for t, (ids, _) in zip(texts, coded)],
+                    "doc_id": part["doc_id"].to_numpy(), "segmentations": [found for found, _ in coded], "scores": [scores for _, scores in coded],
+                    "exact": [all(coder.decode(ids) == t for ids in found) for t, (found, _) in zip(texts, coded)],
                 })
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, ids array<int>, n_tokens bigint, scores array<double>, exact boolean")
+    coded = docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, segmentations array<array<int>>, scores array<double>, exact boolean")
+    best = F.get("segmentations", F.lit(0))
+    return coded.select("doc_id", best.alias("ids"), F.size(best).cast("bigint").alias("n_tokens"), "segmentations", "scores", "exact")
 
 
 def piece_encoding_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -206,8 +206,21 @@ def test_piece_coder_finds_the_best_cuts_and_decodes(texts):
     assert np.allclose(coder.encode("if a:\n    b  c")[1], all_cuts("if a:\n    b  c")[:4])
     both = sorted((a + b for a in all_cuts(" some") for b in all_cuts(" text")), reverse=True)[:4]
     assert np.allclose(coder.encode(" some text")[1], both)
-    for t in texts:
-        assert coder.decode(coder.encode(t or "")[0]) == (t or "")
+    score_of = {i: score for i, score in coder.pieces.values()} | dict.fromkeys(coder.bytes, coder.byte_score)
+    for t in [*texts, "some text some text", "if a:\n    b  c"]:
+        found, scores = coder.encode(t or "")
+        assert len({tuple(ids) for ids in found}) == len(found) == len(scores)
+        assert all(coder.decode(ids) == (t or "") for ids in found)
+        assert np.allclose([sum(score_of[i] for i in ids.tolist()) for ids in found], scores)
+
+
+def test_every_text_comes_with_its_best_segmentations(docs, texts):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coder = piece_encoding.PieceCoder(model, n_best=3)
+    for row in piece_encoding.encode_pieces(docs, model, n_best=3).collect():
+        found, scores = coder.encode(texts[row.doc_id] or "")
+        assert (row.segmentations, row.scores, row.exact) == ([ids.tolist() for ids in found], scores, True)
+        assert (row.ids, row.n_tokens) == (row.segmentations[0], len(row.segmentations[0]))
 
 
 def _labelled(spark, make, n=300):
