@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import read_table, staged
@@ -19,15 +19,25 @@ from salesmart.llm.piece_encoding import encode_pieces
 from salesmart.llm.quality_rules import quality_rules
 
 
+def _row_key() -> Column:
+    """A key for all that a verdict on a row depends on; ids may be missing or stand for several texts."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit("")))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key of each row in place of its id."""
+    return docs.withColumn("doc_id", _row_key())
+
+
 def _without(docs: DataFrame, verdicts: DataFrame, bad: str) -> DataFrame:
-    """``docs`` without the ids that are bad in every row; rows without an id stay."""
-    gone = verdicts.groupBy("doc_id").agg(F.every(F.expr(bad)).alias("bad")).where("bad").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that are bad; ``verdicts`` are those on the keyed rows."""
+    gone = verdicts.where(bad).select(F.col("doc_id").alias("key"))
+    return docs.withColumn("key", _row_key()).join(gone, "key", "left_anti").select(*docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _without(docs, quality_rules(docs), "not kept")
+    return _without(docs, quality_rules(_keyed(docs)), "not kept")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +46,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs), "not kept")
+    """Keep one row of each group of near duplicates: the one with the smallest id."""
+    rows = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")  # a row without an id stays only if no other has one
+    kept = rows.select("doc_id", "key").join(groups, "key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold too much benchmark text."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")), "contaminated")
+    return _without(docs, contamination(_keyed(docs), read_table(spark, sf_dir, "benchmark")), "contaminated")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

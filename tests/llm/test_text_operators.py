@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import chat_format, decontamination, license_scan, line_dedup, near_duplicates, piece_encoding, quality_classifier, quality_rules, token_files, toxicity
 from tests.llm import plain
 
@@ -259,3 +260,15 @@ def test_empty_tables_give_no_rows(spark, no_docs, scratch):
     assert [r.count() for r in results] == [0] * len(results)
     token_files.write_tokens(no_docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), f"{scratch}/none")
     assert token_files.read_token_digests(spark, f"{scratch}/none").count() == 0
+
+
+def test_pipeline_judges_rows_with_repeated_or_missing_ids_one_by_one(spark, scratch):
+    good, other, near, tested = (" ".join(_words(seed, 80, 4000)) for seed in (1, 2, 3, 4))
+    spark.createDataFrame([(1, tested)], "item_id bigint, text string").write.parquet(f"{scratch}/rows/benchmark.parquet")
+    rows = [(1, good), (1, good), (1, "too short"), (2, other), (2, tested), (None, tested), (None, "short"), (None, near), (3, near + " end"), (4, near)]
+    docs = spark.createDataFrame([(*row, None) for row in rows], "doc_id bigint, text string, lang string")
+    left = lambda stage: sorted(((r.doc_id or 0, r.text) for r in stage(spark, docs, f"{scratch}/rows").collect()))
+    texts = lambda keep: sorted((i or 0, t) for i, t in rows if keep(i, t))
+    assert left(corpus_pipeline.apply_quality_rules) == texts(lambda i, t: "short" not in t)
+    assert left(corpus_pipeline.drop_contaminated) == texts(lambda i, t: t != tested)
+    assert left(corpus_pipeline.drop_near_duplicates) == sorted([(1, good), (1, "too short"), (2, other), (2, tested), (0, "short"), (3, near + " end")])
