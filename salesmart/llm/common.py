@@ -21,10 +21,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read of finished files.
     The folder is removed when the application ends.
     """
-    spark = df.sparkSession
-    folder = run_folder(spark, f"llm-{name}")
-    df.write.parquet(folder)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return StagedTable(df, name).rows
+
+
+class StagedTable:
+    """A table written once to the shared working folder, for a caller that can say when it is done with it."""
+
+    def __init__(self, df: DataFrame, name: str):
+        spark = df.sparkSession
+        folder = run_folder(spark, f"llm-{name}")
+        df.write.parquet(folder)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files.deleteOnExit(self._path)
+        self.rows = spark.read.schema(df.schema).parquet(folder)
+
+    def remove(self) -> None:
+        """Delete the files written here; ``rows`` can't be read any more."""
+        self._files.delete(self._path, True)
