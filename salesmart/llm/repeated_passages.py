@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,61 +91,58 @@ def _anchor_rows(min_bytes: int):
 def _stretch_rows(min_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, row, text, shared in zip(batch["doc"].to_pylist(), batch["row"].to_pylist(), batch["text"], batch["shared"]):
-                data = text.as_py().encode("utf-8")
+            texts = [text.as_py().encode("utf-8") for text in batch["text"]]
+            starts, found, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            for data, shared in zip(texts, batch["shared"]):
                 start, anchor = anchors(np.frombuffer(data, np.uint8), min_bytes)
                 end = np.append(start[1:], len(data) - min_bytes + 1) + min_bytes - 1
                 keep = np.isin(anchor, shared.values.to_numpy())
-                start, end, anchor = start[keep], end[keep], anchor[keep]
-                pieces = pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
-                columns = [pa.array(np.full(len(start), doc, np.int64)), pa.array(np.full(len(start), row, np.int64)), pa.array(start), pa.array(anchor), pieces]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "start", "anchor", "stretch"])
+                starts.append(start[keep])
+                found.append(anchor[keep])
+                pieces += [data[a:b] for a, b in zip(starts[-1].tolist(), end[keep].tolist())]
+            times = [len(x) for x in found[1:]]
+            columns = [np.repeat(batch[c].to_numpy(), times) for c in ("doc", "row")] + [np.concatenate(starts), np.concatenate(found)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(pieces, pa.binary())], ["doc", "row", "start", "anchor", "stretch"])
 
     return run
 
 
-def first_documents(stretches: list[bytes], first: np.ndarray, min_bytes: int) -> list[np.ndarray]:
-    """For every window of every stretch: the lowest of ``first`` over all stretches that hold it."""
-    sizes = np.array([len(s) for s in stretches])
+def first_documents(stretches: pa.Array, first: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of every stretch, in order: its stretch, and the lowest of ``first`` over all stretches that hold it."""
+    sizes = pc.binary_length(stretches).to_numpy().astype(np.int64)
     ends = np.cumsum(sizes + 1) - 1
-    starts = ends - sizes
-    text = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
+    text = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(stretches)], stretches), b"\0")[0].as_py() + b"\0", np.uint8)
     at, common = sort_suffixes(text, ends, min_bytes)
-    owner = np.repeat(np.arange(len(sizes)), sizes + 1)[at]
-    window = at + min_bytes <= ends[owner]
-    group = np.cumsum(common < min_bytes)[window]
-    at, owner = at[window], owner[window]
+    owner = np.repeat(np.arange(len(sizes)), sizes + 1)
+    window = at + min_bytes <= ends[owner[at]]
+    group, at = np.cumsum(common < min_bytes)[window], at[window]
     heads = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-    lowest = np.minimum.reduceat(first[owner], heads)
-    result = np.empty(len(text), np.int64)
-    result[at] = np.repeat(lowest, np.diff(np.append(heads, len(group))))
-    return [result[a : b - min_bytes + 1] for a, b in zip(starts, ends)]
+    lowest = np.full(len(text), -1)
+    lowest[at] = np.repeat(np.minimum.reduceat(first[owner[at]], heads), np.diff(np.append(heads, len(group))))
+    return owner[lowest >= 0], lowest[lowest >= 0]
+
+
+def repeated_runs(rows: pa.Table, min_bytes: int) -> pa.RecordBatch:
+    """Runs of windows that a document before the ``last`` one with a stretch holds, for all stretches of some anchors."""
+    anchor, first, last = (rows[c].to_numpy() for c in ("anchor", "first", "last"))
+    size = pc.binary_length(rows["stretch"]).to_numpy().astype(np.int64) - min_bytes + 1
+    _, place, times = np.unique(anchor, return_inverse=True, return_counts=True)
+    alone = np.flatnonzero(times[place] == 1)  # such a stretch shares no window with another one
+    several = np.flatnonzero(times[place] > 1)
+    parts = [(alone, np.zeros(len(alone), np.int64), size[alone], first[alone])]
+    if len(several):
+        owner, lowest = first_documents(rows["stretch"].combine_chunks().take(pa.array(several)), first[several], min_bytes)
+        heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (lowest[1:] != lowest[:-1])))
+        begin = np.concatenate([[0], np.cumsum(size[several])])[owner[heads]]
+        parts.append((several[owner[heads]], heads - begin, np.append(heads[1:], len(owner)) - begin, lowest[heads]))
+    stretch, start, end, doc = (np.concatenate(x) for x in zip(*parts))
+    keep = doc < last[stretch]
+    columns = [anchor[stretch], rows["name"].to_numpy()[stretch], start, end, doc]
+    return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["anchor", "name", "from", "to", "first"])
 
 
 def _shard_rows(min_bytes: int):
-    """Runs of windows that an earlier document holds, per stretch; rows come sorted by anchor."""
-    names = ["anchor", "name", "from", "to", "first"]
-
-    def found(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(parts)
-        anchor, first, last, name = (rows[c].to_numpy() for c in ("anchor", "first", "last", "name"))
-        _, place, times = np.unique(anchor, return_inverse=True, return_counts=True)
-        stretches, out = rows["stretch"].to_pylist(), [[] for _ in names]
-        alone = times[place] == 1  # such a stretch shares no window with another one
-        several = np.flatnonzero(~alone)
-        lowest = dict(zip(several.tolist(), first_documents([stretches[i] for i in several], first[several], min_bytes))) if len(several) else {}
-        for i, stretch in enumerate(stretches):
-            values = lowest.get(i)
-            if values is None:
-                runs = [(0, len(stretch) - min_bytes + 1, first[i])]
-            else:
-                cuts = np.flatnonzero(np.diff(values)) + 1
-                runs = zip([0, *cuts], [*cuts, len(values)], values[np.append(0, cuts)])
-            for start, end, doc in runs:
-                if doc < last[i]:
-                    for column, value in zip(out, (anchor[i], name[i], start, end, doc)):
-                        column.append(int(value))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names)
+    """:func:`repeated_runs` for rows that come sorted by anchor, a shard at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -155,11 +153,11 @@ def _shard_rows(min_bytes: int):
                 key = batch["anchor"].to_numpy()
                 cut = int(np.searchsorted(key, key[-1]))  # the last anchor may go on in the next batch
                 if cut:
-                    yield found([*held[:-1], batch.slice(0, cut)])
+                    yield repeated_runs(pa.Table.from_batches([*held[:-1], batch.slice(0, cut)]), min_bytes)
                     held = [batch.slice(cut)]
                     size = held[0]["stretch"].nbytes
-        if held:
-            yield found(held)
+        if sum(map(len, held)):
+            yield repeated_runs(pa.Table.from_batches(held), min_bytes)
 
     return run
 

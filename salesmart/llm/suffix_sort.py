@@ -5,7 +5,7 @@ later.  Once some S suffixes are in order, scanning suffixes in ascending order
 yields all L suffixes in order, as each is its first symbol put before a suffix
 already seen; a descending scan then yields all S suffixes.  The S suffixes to
 start from are those after an L suffix.  The stretches between them are ranked by
-the same two scans, and the string of ranks is sorted recursively.
+the same two scans, and the string of ranks is sorted recursively, until it fits into memory.
 
 What a scan finds waits in a priority queue: per suffix its first symbol, its turn
 and the length it shares with the suffix queued before it.  The queue is cut into ranges of
@@ -23,8 +23,8 @@ import numpy as np
 _BLOCK = 1 << 16
 _RANGE_SIZE, _MOST_RANGES = 1 << 16, 256
 _LATE = 1 << 13
-#: Queued suffixes kept in memory; more go to disk.
-QUEUE_IN_MEMORY = 1 << 20
+#: Queued suffixes kept in memory, and the longest string of ranks sorted there; more go to disk.
+IN_MEMORY = 1 << 22
 _MAPPED_FROM = 1 << 26
 _KEY, _AT, _COMMON = range(3)
 
@@ -273,6 +273,28 @@ def _names(symbols: np.ndarray, order: np.ndarray, length: np.ndarray) -> np.nda
     return np.cumsum(~same) - 1
 
 
+def _sort_in_memory(symbols: np.ndarray, n_ends: int) -> np.ndarray:
+    """All suffixes but those of end marks, in order: ranks by twice as many symbols in each round."""
+    order = np.argsort(symbols, kind="stable")
+    first = symbols[order]
+    head = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
+    size = np.diff(np.append(head, len(order)))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.repeat(head, size)
+    open_, step = order[np.repeat(size > 1, size)], 1
+    while len(open_):
+        key = rank[open_] * len(order) + rank[open_ + step]  # an open suffix doesn't end within ``step`` symbols
+        turn = np.argsort(key, kind="stable")
+        open_, key = open_[turn], key[turn]
+        old, at = rank[open_], np.arange(len(open_))
+        new = np.append(True, key[1:] != key[:-1])
+        group = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), at, 0))
+        rank[open_] = old + np.maximum.accumulate(np.where(new, at, 0)) - group
+        open_, step = open_[~(new & np.append(new[1:], True))], 2 * step
+    order[rank] = np.arange(len(order))
+    return order[n_ends:]
+
+
 def _sort(symbols: np.ndarray, n_ends: int, most: int, in_memory: int) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes but those of end marks, and shared lengths.  Symbols below ``n_ends`` are the end marks, in order."""
     smaller = _is_smaller(symbols)
@@ -311,7 +333,7 @@ def _sort(symbols: np.ndarray, n_ends: int, most: int, in_memory: int) -> tuple[
         ranks = np.empty(len(starts), np.int64)
         ranks[is_end[starts]] = np.arange(n_ends)
         ranks[following - 1] = names
-        deeper, _ = _sort(ranks, n_ends, 0, in_memory)
+        deeper = _sort(ranks, n_ends, 0, in_memory)[0] if len(ranks) > in_memory else _sort_in_memory(ranks, n_ends)
         order = starts[deeper]
     up, up_common, down, down_common = scans(np.concatenate([ends, order]), most)
 
@@ -328,7 +350,7 @@ def _sort(symbols: np.ndarray, n_ends: int, most: int, in_memory: int) -> tuple[
     return suffixes, common
 
 
-def sort_suffixes(text: np.ndarray, ends: np.ndarray, most: int, in_memory: int = QUEUE_IN_MEMORY) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(text: np.ndarray, ends: np.ndarray, most: int, in_memory: int = IN_MEMORY) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of many strings.
 
     ``text`` holds the bytes of all strings, each followed by one byte of any value; ``ends``
