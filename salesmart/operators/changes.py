@@ -63,3 +63,32 @@ def loaded_before(history: DataFrame, moment: str | datetime) -> DataFrame:
 
 def loaded_from(history: DataFrame, moment: str | datetime) -> DataFrame:
     return history.where(F.col("_ingested_at") >= utc_timestamp(moment))
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that tell rows apart, NULLs included."""
+    values = [*columns, *[F.isnull(c) for c in columns]]
+    return F.struct(F.xxhash64(F.lit(0), *values), F.xxhash64(F.lit(1), *values))
+
+
+def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that compares two versions of a table with unique ``keys`` (NULL equals NULL).
+
+    ``rows_before``, ``rows_after``; ``inserted`` and ``removed``, keys present on one side
+    only; ``changed``, keys present on both whose other columns differ.  Only keys and
+    fingerprints are shuffled.
+    """
+    others = [c for c in after.columns if c not in keys]
+    side = lambda df, name: df.select(*keys, _fingerprint(others).alias("print"), F.lit(True).alias("there")).alias(name)
+    same_key = F.lit(True)
+    for key in keys:
+        same_key = same_key & F.col(f"b.{key}").eqNullSafe(F.col(f"a.{key}"))
+    both = side(before, "b").join(side(after, "a"), same_key, "full")
+    was, is_ = F.col("b.there").isNotNull(), F.col("a.there").isNotNull()
+    return both.agg(
+        F.count_if(was).alias("rows_before"),
+        F.count_if(is_).alias("rows_after"),
+        F.count_if(~was).alias("inserted"),
+        F.count_if(~is_).alias("removed"),
+        F.count_if(was & is_ & (F.col("b.print") != F.col("a.print"))).alias("changed"),
+    )

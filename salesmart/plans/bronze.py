@@ -83,6 +83,8 @@ def landing_runs(
         accepted = [o.batch for o in outcomes if o.source == source and o.accepted]
         if accepted:
             landing.append_batches(staged[source], accepted, histories[source])
+        if source in staged:
+            landing.discard_staging(staged[source])
     return outcomes
 
 

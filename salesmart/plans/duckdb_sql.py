@@ -287,3 +287,25 @@ SELECT o.order_id, o.order_ts, o.order_date, f.first_ingested_at,
 FROM orders o JOIN f USING (order_id)
 WHERE o.order_ts IS NOT NULL AND (epoch_us(f.first_ingested_at) - epoch_us(o.order_ts)) / 3600000000.0 > 48
 """
+
+PRODUCT_AFFINITY_SQL = f"""
+WITH orders AS ({CONFORMED_ORDERS_SQL}),
+b AS (SELECT DISTINCT customer_id, product_id FROM orders WHERE quantity > 0 AND customer_id <> 1 AND product_id IS NOT NULL),
+p AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+both_ AS (
+    SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS customers_both
+    FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id < y.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, customers_both, pa.n AS customers_a, pb.n AS customers_b,
+       CAST(customers_both AS DOUBLE) * (SELECT count(DISTINCT customer_id) FROM b) / (CAST(pa.n AS DOUBLE) * pb.n) AS lift
+FROM both_ JOIN p pa ON pa.product_id = product_a JOIN p pb ON pb.product_id = product_b
+"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (SELECT *, CAST(round(lifetime_value * 100) AS BIGINT) AS cents FROM ({CUSTOMER_LTV_SQL}) WHERE total_orders > 0)
+SELECT customer_id, last_order_date, total_orders, lifetime_value,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date ASC NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY cents) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""

@@ -21,9 +21,9 @@ INGEST_STEPS = {"orders": "ingest_orders", "customers": "ingest_customers", "pro
 
 
 def _ingest_step(spark: SparkSession, source: str, batches: Sequence[landing.Batch], history: str) -> StepResult:
-    results = landing.ingest(spark, batches, bronze.SOURCE_COLUMNS[source], history)
-    appended = sum(r.rows for r in results if r.accepted)
+    results = landing.ingest(spark, batches, bronze.SOURCE_COLUMNS[source], history, all_or_none=True)
     status = PASSED if results and all(r.accepted for r in results) else FAILED
+    appended = sum(r.rows for r in results) if status == PASSED else 0
     return StepResult(INGEST_STEPS[source], status, appended, [f"{r.batch.file_name}: {r.reason}" for r in results if not r.accepted], history)
 
 

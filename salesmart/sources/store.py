@@ -48,6 +48,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._current: dict[str, str] = {}
+        self._versions: dict[str, str] = {}
         self._fs, self._manifest = _filesystem(f"{self.root}/_manifest")
 
     def _new_version(self) -> str:
@@ -59,9 +60,13 @@ class TableStore:
         df.write.format(self.fmt).mode("errorifexists").save(path)
         return path
 
-    def publish(self, name: str, path: str) -> None:
-        """Make a staged version the current one."""
-        version = path.rsplit("version-", 1)[-1]
+    def publish(self, name: str, path: str, grown: bool = False) -> None:
+        """Make a staged version the current one.
+
+        With ``grown`` the path is that of an append-only table whose folder has new rows.
+        """
+        version = self._new_version() if grown else path.rsplit("version-", 1)[-1]
+        self._versions[name] = version
         entry = {"table": name, "path": path, "version": version, "published_at": datetime.now(timezone.utc).isoformat()}
         if self._fs is None:
             line = self.spark.createDataFrame([(json.dumps(entry),)], "value string")
@@ -89,9 +94,15 @@ class TableStore:
         if not entries:
             return None
         with self._fs.open_input_stream(entries[-1]) as stream:
-            path = json.loads(stream.read().decode("utf-8"))["path"]
-        self._current[name] = path
+            entry = json.loads(stream.read().decode("utf-8"))
+        path = self._current[name] = entry["path"]
+        self._versions[name] = entry["version"]
         return path
+
+    def current_version(self, name: str) -> str:
+        """When the current version of ``name`` was written, as text that sorts by time; empty if there is none."""
+        return self._versions[name] if self.current_path(name) else ""
+
     def _current_path_through_spark(self, name: str) -> str | None:
         try:
             entries = self.spark.read.text(f"{self._manifest}/*-{name}")
@@ -102,6 +113,7 @@ class TableStore:
         if not row:
             return None
         self._current[name] = row[0]["p"]
+        self._versions[name] = row[0]["v"]
         return row[0]["p"]
 
     def read(self, name: str) -> DataFrame:
@@ -118,3 +130,12 @@ class TableStore:
         path = self.stage(df, name)
         self.publish(name, path)
         return self.read_staged(path)
+
+    def name_in_catalog(self, name: str, database: str | None = None) -> None:
+        """Let other jobs read the current version of ``name`` by name: ``spark.table(name)`` or SQL.
+
+        The name is a view in the session's catalog.  Replacing it is one catalog change, so
+        readers see the old version or the new one.
+        """
+        view = f"`{database}`.`{name}`" if database else f"`{name}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.fmt}.`{self.current_path(name)}`")

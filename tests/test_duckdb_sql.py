@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from salesmart.plans import analytics, checks, duckdb_sql, gold, history, marts, silver
+from salesmart.plans import analytics, checks, customers, duckdb_sql, gold, history, marts, silver
 
 CASES = [
     ("conform_orders", duckdb_sql.CONFORMED_ORDERS_SQL, silver.conform_orders_job),
@@ -29,6 +29,8 @@ CASES = [
     ("check_not_empty", duckdb_sql.CHECK_NOT_EMPTY_SQL, checks.check_not_empty_job),
     ("duplicate_versions", duckdb_sql.DUPLICATE_VERSIONS_SQL, history.duplicate_versions_job),
     ("late_arriving_orders", duckdb_sql.LATE_ARRIVING_ORDERS_SQL, history.late_arriving_orders_job),
+    ("product_affinity", duckdb_sql.PRODUCT_AFFINITY_SQL, customers.product_affinity_job),
+    ("customer_rfm_scores", duckdb_sql.CUSTOMER_RFM_SCORES_SQL, customers.customer_rfm_scores_job),
 ]
 
 
