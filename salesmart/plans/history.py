@@ -12,9 +12,15 @@ from salesmart.operators import conform as C
 from salesmart.operators import history as H
 from salesmart.operators import marts as K
 from salesmart.operators import metrics as M
+from salesmart.operators import quality as Q
 from salesmart.plans.silver import key_gate, order_gates
-from salesmart.plans.steps import gated_step, new_store, require
+from salesmart.plans.steps import gated_step, materialize, new_store, require
 from salesmart.sources import raw
+from salesmart.sources.file_list import FileListTable
+
+#: SQL expressions that decide which rows of a stored table share a file.
+BY_MONTH = {"_month": "trunc(order_date, 'month')"}
+BY_DATE = {"_date": "order_date"}
 
 CUTOFF = "2025-12-21 00:00:00"
 AS_OF = "2025-10-01 00:00:00"
@@ -22,25 +28,26 @@ AS_OF = "2025-10-01 00:00:00"
 
 # ------------------------------------------------------------------ merges
 
-def merge_orders(order_log: DataFrame, current: DataFrame, cutoff: str | datetime) -> DataFrame:
-    """Current conformed orders merged with the reduced loads at or after ``cutoff``."""
-    changes = C.conform_orders(X.loaded_from(order_log, cutoff))
-    return X.upsert(current, changes, ["order_id"])
+def stored_table(path: str, rows: DataFrame, layout: dict[str, str]) -> FileListTable:
+    """``rows`` as a new table below ``path`` of which single files can be replaced."""
+    table = FileListTable(rows.sparkSession, path, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
+    table.change(table.write_by(rows, layout))
+    return table
 
 
 def upsert_orders_job(spark: SparkSession, source_dir: str, cutoff: str | datetime = CUTOFF) -> DataFrame:
     """Merge the newest order loads into the conformed state instead of rebuilding it.
 
-    The state built from the loads before the cutoff is published first; the
-    merged state is written as a new version, gated, and published only
-    then, so the previous state stays readable throughout.
+    The state from the loads before the cutoff is stored by order month.  Only files
+    with replaced orders are written anew, next to the old ones; the state with them is
+    gated, and then they take the place of the old ones in one step.
     """
     store = new_store(spark, "upsert_orders")
     log = raw.order_log(spark, source_dir)
-    store.publish("orders", store.stage(C.conform_orders(X.loaded_before(log, cutoff)), "orders"))
-    merged = merge_orders(log, store.read("orders"), cutoff)
-    require(gated_step(store, "upsert_orders", "orders", merged, order_gates()))
-    return store.read("orders")
+    orders = stored_table(f"{store.root}/orders", C.conform_orders(X.loaded_before(log, cutoff)), BY_MONTH)
+    changes = materialize(store, C.conform_orders(X.loaded_from(log, cutoff)), "changes")
+    orders.replace_rows(changes.select("order_id"), changes, BY_MONTH, lambda rows: Q.enforce(order_gates()(rows)))
+    return orders.read()
 
 
 def upsert_customers_job(spark: SparkSession, source_dir: str, cutoff: str | datetime = CUTOFF) -> DataFrame:
@@ -159,28 +166,35 @@ def _null_safe_keys_join(left: DataFrame, keys: DataFrame, column: str, how: str
     return left.join(k, left[column].eqNullSafe(k["_k"]), how).drop("_k")
 
 
-def refresh_daily_sales(previous: DataFrame, current_orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Daily sales after merging ``changes`` into ``current_orders``, recomputing only affected dates.
-
-    Affected dates are the new versions' dates and the dates of the versions
-    they replace (NULL included).  Other dates keep their previous rows.
-    """
+def affected_dates(current_orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Dates of changed orders and of the versions that they replace, NULL included."""
     replaced = current_orders.join(changes.select("order_id"), "order_id", "left_semi")
-    affected = changes.select("order_date").unionByName(replaced.select("order_date")).distinct()
-    merged = X.upsert(current_orders, changes, ["order_id"])
-    recomputed = M.daily_sales(_null_safe_keys_join(merged, affected, "order_date", "left_semi"))
+    return changes.select("order_date").unionByName(replaced.select("order_date")).distinct()
+
+
+def sales_of_dates(orders: DataFrame, dates: DataFrame) -> DataFrame:
+    """Daily sales of some dates only."""
+    return M.daily_sales(_null_safe_keys_join(orders, dates, "order_date", "left_semi")).select(*M.DAILY_SALES_COLUMNS)
+
+
+def refresh_daily_sales(previous: DataFrame, current_orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Daily sales after merging ``changes`` into ``current_orders``; unaffected dates keep their rows."""
+    affected = affected_dates(current_orders, changes)
+    recomputed = sales_of_dates(X.upsert(current_orders, changes, ["order_id"]), affected)
     kept = _null_safe_keys_join(previous, affected, "order_date", "left_anti")
     return kept.unionByName(recomputed.select(*previous.columns))
 
 
 def incremental_daily_sales_job(spark: SparkSession, source_dir: str, cutoff: str | datetime = CUTOFF) -> DataFrame:
-    """Refresh daily sales after new loads by recomputing only the affected dates."""
+    """Refresh daily sales after new loads by recomputing and rewriting only the affected dates."""
     store = new_store(spark, "incremental_daily_sales")
     log = raw.order_log(spark, source_dir)
     orders = store.save(C.conform_orders(X.loaded_before(log, cutoff)), "orders")
-    previous = store.save(M.daily_sales(orders).select(*M.DAILY_SALES_COLUMNS), "daily_sales")
-    changes = C.conform_orders(X.loaded_from(log, cutoff))
-    return store.save(refresh_daily_sales(previous, orders, changes), "daily_sales")
+    daily = stored_table(f"{store.root}/daily_sales", M.daily_sales(orders).select(*M.DAILY_SALES_COLUMNS), BY_DATE)
+    changes = materialize(store, C.conform_orders(X.loaded_from(log, cutoff)), "changes")
+    affected = materialize(store, affected_dates(orders, changes), "affected_dates")
+    daily.replace_rows(affected, sales_of_dates(X.upsert(orders, changes, ["order_id"]), affected), BY_DATE)
+    return daily.read()
 
 
 def refresh_customer_ltv(

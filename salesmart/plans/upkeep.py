@@ -50,11 +50,11 @@ def compact_history(table: FileListTable, target_bytes: int = TARGET_BYTES) -> D
                 old[f.month][0] += f.rows
                 old[f.month][1] += f.bytes * f.rows // rows_of[f.file]
         n_files = F.create_map(*[F.lit(x) for month, (_, size) in old.items() for x in (month, max(1, round(size / target_bytes)))])
-        rows = table.spark.read.schema(table.schema).parquet(*sorted(replaced))
+        rows = table.read_files(replaced)
         month = F.trunc(F.to_date(F.to_utc_timestamp("_ingested_at", F.current_timezone())), "month")
         rows = rows.withColumn("_month", month).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), n_files[F.col("_month")]))
         written = table.write(rows.repartition("_month", "_file").sortWithinPartitions("_month", "_file", "_ingested_at"), "_month", "_file")
-        new = _file_sizes(table.spark.read.schema(table.schema).parquet(*written))
+        new = _file_sizes(table.read_files(written))
         counts = defaultdict(int)
         for f in new:
             counts[f.month] += f.rows

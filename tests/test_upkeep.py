@@ -73,3 +73,20 @@ def test_large_months_keep_files_near_the_target_and_mixed_files_are_split(spark
     sizes = [os.path.getsize(f.replace("file:", "", 1)) for f in history.files()]
     assert len(sizes) <= 3
     assert compact_history(FileListTable(spark, f"{scratch}/none", ORDER_LOG_SCHEMA)).collect() == []
+
+
+def test_replacing_rows_touches_only_their_files(spark, scratch):
+    rows = [(i, i % 3 if i % 4 else None) for i in range(12)]
+    table = FileListTable(spark, f"{scratch}/t", "id long, part long")
+    table.change(table.write_by(spark.createDataFrame(rows, "id long, part long"), {"_part": "part"}))
+    before, changed = set(table.files()), [(1, 2), (99, None)]
+    new = spark.createDataFrame(changed, "id long, part long")
+    with pytest.raises(ValueError, match="made-up"):
+        table.replace_rows(new.select("id"), new, {"_part": "part"}, lambda df: (_ for _ in ()).throw(ValueError("made-up")))
+    assert set(table.files()) == before
+    table.replace_rows(new.select("id"), new, {"_part": "part"}, lambda df: None if df.count() == 13 else 1 / 0)
+    assert _rows(table) == sorted([r for r in rows if r[0] != 1] + changed, key=repr)
+    assert len(before & set(table.files())) == 3  # only the file that held id 1 is gone
+    gone = spark.createDataFrame([(None,)], "part long")
+    table.replace_rows(gone, spark.createDataFrame([], "id long, part long"), {"_part": "part"})
+    assert all(r[1] is not None for r in _rows(table))
