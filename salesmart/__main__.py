@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from salesmart.plans import analytics, checks, customers, gold, history, marts, silver
+from salesmart.plans import analytics, checks, customers, gold, history, marts, silver, withdraw
 from salesmart.session import get_spark
 
-MODULES = (silver, gold, marts, checks, analytics, customers, history)
+MODULES = (silver, gold, marts, checks, analytics, customers, history, withdraw)
 
 
 def jobs() -> dict:

@@ -161,7 +161,7 @@ def quarantine_bad_orders_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ------------------------------------------------------ incremental refresh
 
-def _null_safe_keys_join(left: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+def null_safe_keys_join(left: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
     k = keys.select(F.col(column).alias("_k"))
     return left.join(k, left[column].eqNullSafe(k["_k"]), how).drop("_k")
 
@@ -174,14 +174,14 @@ def affected_dates(current_orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 def sales_of_dates(orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Daily sales of some dates only."""
-    return M.daily_sales(_null_safe_keys_join(orders, dates, "order_date", "left_semi")).select(*M.DAILY_SALES_COLUMNS)
+    return M.daily_sales(null_safe_keys_join(orders, dates, "order_date", "left_semi")).select(*M.DAILY_SALES_COLUMNS)
 
 
 def refresh_daily_sales(previous: DataFrame, current_orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily sales after merging ``changes`` into ``current_orders``; unaffected dates keep their rows."""
     affected = affected_dates(current_orders, changes)
     recomputed = sales_of_dates(X.upsert(current_orders, changes, ["order_id"]), affected)
-    kept = _null_safe_keys_join(previous, affected, "order_date", "left_anti")
+    kept = null_safe_keys_join(previous, affected, "order_date", "left_anti")
     return kept.unionByName(recomputed.select(*previous.columns))
 
 
