@@ -37,10 +37,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = staged(smaller.unionByName(lowest.withColumnRenamed("m", "v")).distinct(), "links")
 
 
+#: Items of a bucket that all others are compared with at first.
+PIVOTS = 16
+
+
 def crowded_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows of ``buckets`` (``key``, ``id``) whose key has several ids, with its lowest and highest."""
-    ends = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    return staged(buckets.join(ends, "key").distinct(), "buckets")
+    """The rows of ``buckets`` (``key``, ``id``) whose key has several ids, with up to ``PIVOTS`` of these as ``pivots``."""
+    some = buckets.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("part")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    ends = some.groupBy("key").agg(F.collect_set("low").alias("pivots"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return staged(buckets.join(ends.where("low != high").select("key", "pivots"), "key").distinct(), "buckets")
 
 
 def link_buckets(
@@ -56,15 +61,17 @@ def link_buckets(
     gets the prefixes of their names on both sides).  ``confirm`` takes pairs ``a``, ``b`` and
     keeps the true links.
 
-    First every item is compared with the smallest and the largest id of its
-    buckets only.  Then just the pairs whose items are still in different
-    groups are compared, all of them.  A dense group of n items thus costs
-    about n comparisons, and no link between groups is lost.
+    First every item is compared with a few pivots of its buckets only.  Then
+    just the pairs whose items are still in different groups are compared, all of
+    them.  A group of n items of which each links to a good part of the others is
+    nearly whole after the first step, so it costs a few times n comparisons, and no link
+    between groups is lost.
     """
     def side(items: DataFrame, name: str, also: tuple[str, ...] = ()) -> DataFrame:
         return items.select(F.col("id").alias(name), *also, *[F.col(c).alias(f"{name}_{c}") for c in features.columns if c != "id"])
 
-    spokes = crowded.select("id", F.explode(F.array("low", "high")).alias("end")).where("id != end")
+    ends = crowded.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("ends"))
+    spokes = ends.select("id", F.explode("ends").alias("end")).where("id != end")
     spokes = spokes.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
     spokes = staged(spokes.join(side(features, "a"), "a").join(side(features, "b"), "b").where(near("a_", "b_")).select("a", "b"), "pairs")
     links = staged(confirm(spokes), "links")

@@ -67,12 +67,12 @@ def word_hashes(text: str) -> np.ndarray:
             else:  # one very long word: hash it on its own
                 rest = data[at:]
                 stop = next((i + int(np.argmax(s)) for i in range(0, len(rest), _BLOCK) if (s := _SPACE[rest[i : i + _BLOCK]]).any()), len(rest))
-                parts = [int((rest[i : min(i + _BLOCK, stop)] * _POWERS[: min(_BLOCK, stop - i)]).sum(dtype=_U)) for i in range(0, stop, _BLOCK)]
+                parts = [int(((rest[i : min(i + _BLOCK, stop)] + _U(1)) * _POWERS[: min(_BLOCK, stop - i)]).sum(dtype=_U)) for i in range(0, stop, _BLOCK)]
                 found.append(np.array([reduce(lambda h, p: (h * _BASE + p + 1) % (1 << 64), parts, 0)], _U))
                 at += stop
                 continue
         edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
-        sums = np.concatenate([np.zeros(1, _U), np.cumsum(block * _POWERS[: len(block)], dtype=_U)])
+        sums = np.concatenate([np.zeros(1, _U), np.cumsum((block + _U(1)) * _POWERS[: len(block)], dtype=_U)])
         starts, ends = edges[::2], edges[1::2]
         found.append((sums[ends] - sums[starts]) * _INVERSES[starts])
         at += len(block)
@@ -192,8 +192,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = filled.join(sets.drop("slots", "sketch"), copies).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
     buckets = sets.select("id", "slots").mapInPandas(_bucket_rows, "key bigint, id bigint")
-    sketches = sets.select("id", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCHES)])
-    links = link_buckets(crowded_buckets(buckets), _confirm(docs, width, percent), sketches, _signatures_near)
+    sketches = sets.select("id", F.col("n_shingles").alias("n"), *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCHES)])
+    # Sets whose sizes differ too much can't be similar enough, whatever they share.
+    sizes_near = lambda a, b: F.least(f"{a}n", f"{b}n") * 100 >= F.greatest(f"{a}n", f"{b}n") * percent
+    near = lambda a, b: sizes_near(a, b) & _signatures_near(a, b)
+    links = link_buckets(crowded_buckets(buckets), _confirm(docs, width, percent), sketches, near)
     groups = connected_components(links.unionByName(same)).withColumnRenamed("id", "doc_id")
     component = F.coalesce("component", "doc_id")
     return described.join(groups, "doc_id", "left").select(

@@ -57,6 +57,11 @@ def test_near_duplicates_equal_the_plain_version(docs, texts):
     assert got == plain.near_groups(list(enumerate(texts)), 4)
 
 
+def test_words_that_end_in_nul_characters_differ():
+    hashes = near_duplicates.word_hashes("a a\0 a\0\0 \0")
+    assert len(set(hashes.tolist())) == 4
+
+
 def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
     text = " ".join(_words(1, 500)) + "  " + "y" * 300 + " end"
     whole = near_duplicates.word_hashes(text)
