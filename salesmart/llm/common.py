@@ -9,6 +9,8 @@ from salesmart.session import run_folder
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Lets Spark delete the shuffle files of a query when it ends, and not only when the driver collects its garbage.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -30,7 +32,12 @@ class StagedTable:
     def __init__(self, df: DataFrame, name: str):
         spark = df.sparkSession
         folder = run_folder(spark, f"llm-{name}")
-        df.write.parquet(folder)
+        before = spark.conf.get(_DROP_SHUFFLES, None)
+        spark.conf.set(_DROP_SHUFFLES, "true")
+        try:
+            df.write.parquet(folder)
+        finally:
+            spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._files.deleteOnExit(self._path)

@@ -5,7 +5,7 @@ array, in which they are neighbours.  To spread that over a cluster, every windo
 ``min_bytes`` bytes gets an anchor: the lowest of the hashes of its substrings of
 two fifths that length.  Equal windows have equal anchors, and neighbouring windows mostly
 share theirs, so texts fall into short stretches, one per anchor.  Stretches whose
-anchor occurs in a single document are dropped.  The others go to the shard of
+anchor occurs in a single text are dropped.  The others go to the shard of
 their anchor, each distinct one once, where :mod:`salesmart.llm.suffix_sort` finds the windows they share.
 """
 
@@ -183,8 +183,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, most_stretches:
     """
     texts = docs.where(F.octet_length("text") >= min_bytes)
     found = StagedTable(texts.select("doc", "text").mapInArrow(_anchor_rows(min_bytes), "doc bigint, anchor bigint"), "anchors")
-    ends = found.rows.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    several = StagedTable(ends.where("low < high").select("anchor"), "shared-anchors")
+    several = StagedTable(found.rows.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     shared = found.rows.join(several.rows, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("shared"))
     rows = texts.join(shared, "doc").select("doc", "row", "text", "shared")
     stretches = StagedTable(rows.mapInArrow(_stretch_rows(min_bytes), "doc bigint, row bigint, start bigint, anchor bigint, stretch binary"), "stretches")
