@@ -184,11 +184,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, most_stretches:
     texts = docs.where(F.octet_length("text") >= min_bytes)
     found = StagedTable(texts.select("doc", "text").mapInArrow(_anchor_rows(min_bytes), "doc bigint, anchor bigint"), "anchors")
     several = StagedTable(found.rows.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
-    shared = found.rows.join(several.rows, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("shared"))
-    rows = texts.join(shared, "doc").select("doc", "row", "text", "shared")
-    stretches = StagedTable(rows.mapInArrow(_stretch_rows(min_bytes), "doc bigint, row bigint, start bigint, anchor bigint, stretch binary"), "stretches")
+    shared = StagedTable(found.rows.join(several.rows, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("shared")), "anchors-of-texts")
     found.remove()
     several.remove()
+    rows = texts.join(shared.rows, "doc").select("doc", "row", "text", "shared")
+    stretches = StagedTable(rows.mapInArrow(_stretch_rows(min_bytes), "doc bigint, row bigint, start bigint, anchor bigint, stretch binary"), "stretches")
+    shared.remove()
 
     split = _split_common_anchors(stretches.rows, min_bytes, most_stretches)
     named = split.select("doc", "row", "start", "anchor", F.xxhash64("stretch").alias("name"), "stretch")
