@@ -29,13 +29,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 class StagedTable:
     """A table written once to the shared working folder, for a caller that can say when it is done with it."""
 
-    def __init__(self, df: DataFrame, name: str):
+    def __init__(self, df: DataFrame, name: str, compression: str = "snappy"):
         spark = df.sparkSession
         folder = run_folder(spark, f"llm-{name}")
         before = spark.conf.get(_DROP_SHUFFLES, None)
         spark.conf.set(_DROP_SHUFFLES, "true")
         try:
-            df.write.parquet(folder)
+            df.write.option("compression", compression).parquet(folder)
         finally:
             spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

@@ -188,7 +188,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, most_stretches:
     found.remove()
     several.remove()
     rows = texts.join(shared.rows, "doc").select("doc", "row", "text", "shared")
-    stretches = StagedTable(rows.mapInArrow(_stretch_rows(min_bytes), "doc bigint, row bigint, start bigint, anchor bigint, stretch binary"), "stretches")
+    found_stretches = rows.mapInArrow(_stretch_rows(min_bytes), "doc bigint, row bigint, start bigint, anchor bigint, stretch binary")
+    stretches = StagedTable(found_stretches, "stretches", "zstd")  # neighbours overlap, which packs well
     shared.remove()
 
     split = _split_common_anchors(stretches.rows, min_bytes, most_stretches)
