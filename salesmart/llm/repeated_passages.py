@@ -27,6 +27,8 @@ MIN_BYTES = 50
 SHARD_BYTES = 1 << 23
 #: An anchor with more different stretches is split: each of its windows is its own stretch.
 MOST_STRETCHES = 10_000
+#: Enough to tell most anchors apart; two that fall together only bring more texts to compare.  Leading zeros pack well.
+ANCHOR_BITS = 48
 
 _U = np.uint64
 _BLOCK = 1 << 18
@@ -70,7 +72,7 @@ def anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
             new = np.unique(np.concatenate([new, *[np.arange(a, b, 2 * min_bytes) for a, b in zip(new[long], ends[long])]]))
         new = new[new < _BLOCK - min_bytes]
         starts.append(new + first)
-        found.append(low[new].astype(np.int64))
+        found.append((low[new] >> _U(64 - ANCHOR_BITS)).astype(np.int64))
     return (np.concatenate(starts), np.concatenate(found)) if starts else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
