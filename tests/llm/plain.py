@@ -62,3 +62,22 @@ def near_groups(docs, width, percent=80):
                 if group[a] < group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[b], changed = group[a], True
     return {d: (len(sets[d]), group[d]) for d in sets}
+
+
+def edits(a, b):
+    """Edit distance of two texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, above = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def model_lines(lines):
+    """Lines that match no earlier line of this list: two edits at most, same numbers."""
+    models = []
+    for line in lines:
+        if not any(re.findall(r"\d+", m) == re.findall(r"\d+", line) and edits(m, line) <= 2 for m in models):
+            models.append(line)
+    return models

@@ -81,6 +81,40 @@ def test_line_dedup_drops_repeats_and_boilerplate(spark):
     assert got[20] == ("the same words stand here twice\n", 1) and got[21] == (None, 0) and got[22] == ("", 0)
 
 
+def _left(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.text for r in line_dedup.dedup_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_lines_that_only_look_repeated_stay(spark):
+    table = ["Price of item 17 in Berlin: 40 euros\nPrice of item 18 in Berlin: 41 euros\nPrice of item 19 in Berlin: 42 euros"]
+    assert _left(spark, table) == table
+    chain = [f"a line of some length that ends in {end}\n{own * 30}" for end, own in (("aaaa", "p"), ("aabb", "q"), ("bbbb", "r"))]
+    assert _left(spark, chain) == [chain[0], "q" * 30, chain[2]]
+    code = ["def first(number):\n    if number:\n        return None\n    else:\n        print()\n}", "while True:\n    break\n    else:\n        return None\n}"]
+    assert _left(spark, code) == code
+    passage = "a long line that opens a shared passage\nshort one\n}"
+    assert _left(spark, [passage + "\nthe first text goes on", passage + "\nso does the second text, elsewhere"])[1] == "so does the second text, elsewhere"
+
+
+def test_removed_lines_are_those_of_a_plain_edit_distance(spark):
+    r = random.Random(5)
+    letters = "abcde 12"
+
+    def changed(line):
+        for _ in range(r.randrange(4)):
+            at = r.randrange(len(line))
+            line = line[:at] + r.choice(["", r.choice(letters), r.choice(letters) + line[at]]) + line[at + 1 :]
+        return line
+
+    base = ["".join(r.choice(letters) for _ in range(r.randrange(24, 40))) for _ in range(12)]
+    lines = [changed(r.choice(base)) for _ in range(250)]
+    own = [f"{i:04d}" * 10 for i in range(len(lines))]
+    left = _left(spark, [f"{line}\n{mine}" for line, mine in zip(lines, own)])
+    assert [t.split("\n")[0] for t in left if "\n" in t] == plain.model_lines(lines)
+    assert [t.split("\n")[-1] for t in left] == own
+
+
 def test_line_dedup_drops_passages_and_footers_but_keeps_copies_whole(spark):
     passage = "The first line of a shared passage\nand the second line that always follows it"
     rows = [(1, f"{passage}\nonly the first text says so\nA footer at the very end"), (2, f"{passage}\nonly the first text says so\nA footer at the very end")]
