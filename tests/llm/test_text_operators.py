@@ -42,16 +42,23 @@ def test_quality_rules_count_like_the_plain_version(docs, texts):
     assert got == {i: plain.rule_counts(t) for i, t in enumerate(texts)}
 
 
-@pytest.mark.parametrize("max_set", [50_000, 0])
-def test_contamination_equals_the_plain_version(spark, docs, texts, max_set):
+@pytest.mark.parametrize("set_size", [2_000_000, 10])
+def test_contamination_equals_the_plain_version(spark, docs, texts, set_size):
     words = texts[12].split()
     items = [(1, " ".join(words[5:30])), (2, "One"), (3, ""), (4, None), (10, " ".join(words[10:24]).upper()), (5, "not there at all")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     digest = F.sha2(F.array_join("items", ","), 256)
-    got = decontamination.contamination(docs, benchmark, max_set).select("doc_id", "n_words", "n_hit", F.size("items"), digest, "contaminated")
+    got = decontamination.contamination(docs, benchmark, set_size).select("doc_id", "n_words", "n_hit", F.size("items"), digest, "contaminated")
     assert sorted(map(tuple, got.collect())) == plain.contamination(enumerate(texts), items)
 
 
+def test_contamination_of_a_text_with_very_many_hits(spark):
+    docs = spark.createDataFrame([(1, "one two " * 100_000 + "three one")], "doc_id bigint, text string")
+    row = decontamination.contamination(docs, spark.createDataFrame([(1, "one"), (2, "two one")], "item_id bigint, text string")).first()
+    assert (row.n_words, row.n_hit, row["items"]) == (200_002, 200_000, ["1", "2"])
+    assert [tuple(s) for s in row.spans] == [(0, 199_999), (200_001, 200_002)]
+
+
 def test_near_duplicates_equal_the_plain_version(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, width=4).collect()}
     assert got == plain.near_groups(list(enumerate(texts)), 4)
@@ -207,10 +214,16 @@ def test_licences_in_their_original_wrapping(spark):
         (GNU_TEXT.format("library", ";", "Lesser ", ";", "2.1"), ["LGPL-2.1"]), (GNU_TEXT.format("program", ":", "Affero ", ",", "3"), ["AGPL-3.0"]),
         ("// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR mit) */", ["GPL-2.0", "MIT"]), ("# SPDX-License-Identifier: Artistic-2.0\nimport os", ["Artistic-2.0"]),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]), ("It is not under the MIT License.", []),
+        ("Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA-3.0"]), ("Text available under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]), ("Photo: CC BY 2.5", ["CC-BY-2.5"]),
+        ("Released under the GPLv3.", ["GPL-3.0"]), ("It uses the GNU GPL version 2.", ["GPL-2.0"]), ("Published under the LGPL.", ["LGPL"]),
+        ("This is under the BSD 3-Clause License.", ["BSD-3-Clause"]), ("Author: me\nLicense: MIT\nVersion: 1", ["MIT"]), ("License: Apache-2.0", ["Apache-2.0"]),
+        ('{"license": "BSD-2-Clause"}', ["BSD-2-Clause"]), ("Use it under the MIT license or the Apache License 2.0.", ["MIT", "Apache-2.0"]),
+        ("Licensed under Apache 2.0 or MIT.", ["MIT", "Apache-2.0"]), ("It is not available under the GNU GPL version 2.", []),
     ]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
     got = {r.doc_id: (r.licenses, r.n_unknown) for r in license_scan.license_scan(docs).collect()}
-    assert got == {i: (names, int(not names)) for i, (_, names) in enumerate(cases)}
+    assert {i: licenses for i, (licenses, _) in got.items()} == {i: names for i, (_, names) in enumerate(cases)}
+    assert all(n_unknown == 0 for licenses, n_unknown in got.values() if licenses)
 
 
 def test_chats_parse_back(spark):
