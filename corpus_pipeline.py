@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_table, staged
+from salesmart.llm.common import WORD, read_table, staged
 from salesmart.llm.decontamination import contamination
 from salesmart.llm.line_dedup import dedup_lines
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.piece_encoding import encode_pieces
 from salesmart.llm.quality_rules import quality_rules
 
+#: Texts that lose repeated lines must keep as many words as the quality rules ask of a text.
+MIN_WORDS = 50
+
 
 def _row_key() -> Column:
     """A key for all that a verdict on a row depends on; ids may be missing or stand for several texts."""
@@ -41,8 +44,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop repeated lines inside documents and boilerplate lines across them."""
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """Drop repeated lines inside documents and across them, and documents of which too few words are left."""
+    left = dedup_lines(docs)
+    whole = (F.col("n_lines_removed") == 0) | (F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))) >= MIN_WORDS)
+    return left.where(whole).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
