@@ -107,14 +107,14 @@ def line_models(lines: DataFrame) -> DataFrame:
         led = staged(open_rows.join(firsts, "key").select("id", "counts", "first"), "buckets")
         models = led.groupBy("id").agg(F.min(F.col("first.id") == F.col("id")).alias("leads")).where("leads").select("id")
         pairs = led.where((F.col("first.id") != F.col("id")) & _alike("first.counts", "counts")).select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
-        pairs = pairs.join(models.withColumnRenamed("id", "a"), "a", "left_semi")
+        pairs = staged(pairs.join(models.withColumnRenamed("id", "a"), "a", "left_semi"), "pairs")
         matched.append(staged(_close(pairs, some).groupBy("b").agg(F.min("a").alias("model")).withColumnRenamed("b", "id"), "matched"))
         settled = models.unionByName(matched[-1].select("id"))
         open_rows = staged(open_rows.join(settled, "id", "left_anti"), "buckets")
 
     later = open_rows.select("key", F.col("id").alias("b"), F.col("place").alias("q"), F.col("counts").alias("m"))
     pairs = open_rows.withColumnRenamed("id", "a").join(later, "key").where((F.col("place") < F.col("q")) & _alike("counts", "m"))
-    links = staged(_close(pairs.select("a", "b").distinct(), some), "links")
+    links = staged(_close(staged(pairs.select("a", "b").distinct(), "pairs"), some), "links")
     while not links.isEmpty():  # every time, the lines without an earlier match left are models
         models = links.select("a").distinct().join(links.select(F.col("b").alias("a")), "a", "left_anti")
         matched.append(staged(links.join(models, "a").groupBy(F.col("b").alias("id")).agg(F.min("a").alias("model")), "matched"))
