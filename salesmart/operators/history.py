@@ -23,6 +23,7 @@ from salesmart.functions.timeutil import hours_between, utc_date
 from salesmart.operators import conform as C
 
 VERSION_COLUMNS = ("customer_id", "product_id", "quantity", "unit_price", "order_ts")
+CUSTOMER_ATTRIBUTES = ("name", "email", "region", "signup_date")
 
 
 def _same(columns: Sequence[str], other: str) -> Column:
@@ -63,9 +64,13 @@ def change_history(
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def customer_versions(parsed: DataFrame) -> DataFrame:
+    """The change history of typed customer records."""
+    return change_history(parsed, "customer_id", CUSTOMER_ATTRIBUTES, C.CUSTOMER_TIE_BREAK)
+
+
 def customer_change_history(customer_log: DataFrame) -> DataFrame:
-    attrs = ("name", "email", "region", "signup_date")
-    return change_history(C.parse_customers(customer_log), "customer_id", attrs, C.CUSTOMER_TIE_BREAK)
+    return customer_versions(C.parse_customers(customer_log))
 
 
 def product_change_history(product_log: DataFrame) -> DataFrame:

@@ -1,57 +1,21 @@
 """Customer change history kept by a stream.
 
-The stream remembers one thing per customer, the version that is open.  A
-micro-batch is compared with it: equal records change nothing, a different one
-closes the open version and opens another.  Only those changes are written, so
-the cost of a micro-batch follows the customers in it and not the history.
+A micro-batch is compared with the versions that are open: equal records change
+nothing, a different one closes the open version and opens another.  Only those
+changes are written.  The open versions are read from the history itself, and
+only those of the customers in the micro-batch are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.operators import conform as C
+from salesmart.operators import history as H
 from salesmart.sources.batch_log import BatchLog
 from salesmart.streaming.sources import run_available
 
-#: Open versions live in RocksDB on the executors, backed up to the checkpoint, so they needn't fit into memory.
-STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
-
-_RECORD = "name string, email string, region string, signup_day long"
-_OPEN = f"{_RECORD}, valid_from long"
-_CHANGE = f"customer_id long, {_OPEN}, valid_to long"
-_FRAME = {column.split()[0]: {"string": "string", "long": "Int64"}[column.split()[1]] for column in _CHANGE.split(", ")}
-
-
-def _greatest_first(record: tuple) -> tuple:
-    """Orders the records of one moment as conformed customers do: greatest values win, NULL is least."""
-    return tuple((value is not None, value) for value in record)
-
-
-def follow_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Versions that one customer's new records close and open; ``state`` holds the open one."""
-    counted: dict[int, tuple] = {}
-    for batch in batches:
-        for when, *texts, day in batch[["loaded", "name", "email", "region", "signup_day"]].itertuples(index=False, name=None):
-            record = (*(None if pd.isna(v) else v for v in texts), None if pd.isna(day) else int(day))
-            if when not in counted or _greatest_first(record) > _greatest_first(counted[when]):
-                counted[when] = record
-    changes, version = [], tuple(state.get) if state.exists else None
-    for when in sorted(counted):
-        if version is None or version[:-1] != counted[when]:
-            if version is not None:
-                changes.append((*key, *version, when))
-            version = (*counted[when], when)
-    if not state.exists or version != tuple(state.get):
-        changes.append((*key, *version, None))
-        state.update(version)
-    yield pd.DataFrame(changes, columns=list(_FRAME)).astype(_FRAME)
-
 
 def customer_versions(changes: DataFrame) -> DataFrame:
     """The history: a version is written when it opens and again when it closes, and then the closed row counts."""
@@ -63,6 +27,22 @@ def customer_history_log(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, customer_versions)
 
 
+def version_changes(records: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Versions that new customer records close and open; ``history`` has all rows written before.
+
+    The open version counts as a record of its customer at the time it opened, so the
+    rules of the change history decide what follows it.
+    """
+    if history is None:
+        return H.customer_versions(records)
+    touched = history.where("valid_to is null").join(records.select("customer_id"), "customer_id", "left_semi")
+    newest = C.latest_per_key(touched, ["customer_id"], [F.col("valid_from").desc()])
+    opened = newest.select(*H.CUSTOMER_ATTRIBUTES, "customer_id", F.col("valid_from").alias("_ingested_at"), F.lit("").alias("_source_file"))
+    versions = H.customer_versions(records.unionByName(opened))
+    first_load = records.agg(F.unix_micros(F.min("_ingested_at"))).first()[0]
+    return versions.where(F.col("valid_to").isNotNull() | (F.unix_micros("valid_from") >= F.lit(first_load)))
+
+
 def customer_change_stream(records: DataFrame, history: BatchLog, checkpoint: str, max_batches: int | None = None) -> None:
     """Close and open validity intervals as customer records arrive.
 
@@ -72,20 +52,9 @@ def customer_change_stream(records: DataFrame, history: BatchLog, checkpoint: st
     ``region``, ``signup_date``, ``valid_from``, ``valid_to``, ``is_current``.  A stopped run goes
     on from ``checkpoint``; a repeated micro-batch replaces what it wrote.
     """
-    parsed = C.parse_customers(records).where(F.col("customer_id").isNotNull())
-    keyed = parsed.select(
-        "customer_id", F.unix_micros("_ingested_at").alias("loaded"), "name", "email", "region", F.unix_date("signup_date").cast("bigint").alias("signup_day")
-    )
-    changes = keyed.groupBy("customer_id").applyInPandasWithState(follow_customer, _CHANGE, _OPEN, "update", GroupStateTimeout.NoTimeout)
-    versions = changes.select(
-        "customer_id",
-        "name",
-        "email",
-        "region",
-        F.date_from_unix_date(F.col("signup_day").cast("int")).alias("signup_date"),
-        F.timestamp_micros("valid_from").alias("valid_from"),
-        F.timestamp_micros("valid_to").alias("valid_to"),
-        F.col("valid_to").isNull().alias("is_current"),
-    )
-    writer = versions.writeStream.outputMode("update").foreachBatch(history.append)
-    run_available(writer, checkpoint, max_batches, query_conf=STATE_STORE, spark=records.sparkSession)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = history.stage(C.parse_customers(batch).where(F.col("customer_id").isNotNull()), batch_id)
+        history.append(version_changes(new, history.changes(before=batch_id)), batch_id)
+
+    run_available(records.writeStream.foreachBatch(merge), checkpoint, max_batches)

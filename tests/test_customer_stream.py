@@ -55,6 +55,17 @@ def test_stream_equals_the_batch_history_for_any_batch_size(spark, landed, scrat
     assert sorted(map(tuple, got.collect()), key=repr) == _history(spark, _loads(9))
 
 
+def test_spark_compares_the_customers_and_only_changes_are_written(spark, landed, scratch, monkeypatch):
+    """A Python call per customer takes hours for millions of customers."""
+    history, plans = customer_history_log(spark, f"{scratch}/history"), []
+    append = history.append
+    monkeypatch.setattr(history, "append", lambda rows, batch_id: (plans.append(rows._jdf.queryExecution().toString()), append(rows, batch_id)))
+    customer_change_stream(landed_table_stream(spark, landed, CUSTOMER_LOG_SCHEMA, 3), history, f"{scratch}/ck")
+    assert len(plans) == 3 and not any("Pandas" in plan or "Python" in plan for plan in plans)
+    versions = _history(spark, _loads(9))
+    assert history.changes().count() <= len(versions) + sum(row[6] is not None for row in versions)  # once opened, once closed
+
+
 def test_a_replayed_micro_batch_replaces_what_it_wrote(spark, scratch):
     history = customer_history_log(spark, f"{scratch}/history")
     row = (1, "Ada", START, None, True)
