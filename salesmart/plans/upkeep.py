@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.sources.file_list import FileListTable
+from salesmart.sources.store import unsorted_files
 
 TARGET_BYTES = 128 * 1024 * 1024
 REPORT_SCHEMA = "load_month date, rows bigint, files_before bigint, files_after bigint"
@@ -53,7 +54,8 @@ def compact_history(table: FileListTable, target_bytes: int = TARGET_BYTES) -> D
         rows = table.read_files(replaced)
         month = F.trunc(F.to_date(F.to_utc_timestamp("_ingested_at", F.current_timezone())), "month")
         rows = rows.withColumn("_month", month).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), n_files[F.col("_month")]))
-        written = table.write(rows.repartition("_month", "_file").sortWithinPartitions("_month", "_file", "_ingested_at"), "_month", "_file")
+        with unsorted_files(table.spark):  # a sort would hold a whole file in memory
+            written = table.write(rows.repartition("_month", "_file"), "_month", "_file")
         new = _file_sizes(table.read_files(written))
         counts = defaultdict(int)
         for f in new:

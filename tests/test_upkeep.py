@@ -9,6 +9,8 @@ from salesmart.plans.upkeep import compact_history
 from salesmart.sources.file_list import FileListTable
 from tests.fixtures import ORDER_LOG_SCHEMA
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _load(spark, i, n=20):
     when = datetime(2025, 7, 1, 23, 30, tzinfo=timezone.utc) + timedelta(days=8 * i)
@@ -62,6 +64,14 @@ def test_lost_rows_stop_the_switch(table, monkeypatch):
     assert _rows(table) == before
 
 
+def test_merging_does_not_sort_whole_files(spark, table, monkeypatch):
+    """A sort holds all rows of a merged file in the memory of one task."""
+    write, seen = table.write, []
+    monkeypatch.setattr(table, "write", lambda rows, *by: seen.append(("Sort" in rows._jdf.queryExecution().toString(), spark.conf.get(OPEN_FILES))) or write(rows, *by))
+    compact_history(table)
+    assert [(sort, int(n) > 0) for sort, n in seen] == [(False, True)] and spark.conf.get(OPEN_FILES) == "0"
+
+
 def test_large_months_keep_files_near_the_target_and_mixed_files_are_split(spark, scratch):
     history = FileListTable(spark, f"{scratch}/history", ORDER_LOG_SCHEMA)
     for i in (0, 1, 2):
