@@ -47,8 +47,11 @@ class FileListTable:
         return [status.getPath().toString() for status in found]
 
     def write_by(self, rows: DataFrame, layout: dict[str, str]) -> list[str]:
-        """Like :meth:`write`, with one file for all rows whose ``layout`` expressions (names and SQL) are equal."""
-        return self.write(rows.withColumns({name: F.expr(sql) for name, sql in layout.items()}).repartition(*layout), *layout)
+        """Like :meth:`write`, with rows whose ``layout`` expressions (names and SQL) are equal in files of their own.
+
+        That is one file, or several of a size that one task can sort in memory.
+        """
+        return self.write(rows.withColumns({name: F.expr(sql) for name, sql in layout.items()}).hint("rebalance", *layout), *layout)
 
     def change(self, add: Iterable[str], remove: Iterable[str] = ()) -> None:
         """Add and remove files in one step."""

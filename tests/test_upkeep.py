@@ -100,3 +100,17 @@ def test_replacing_rows_touches_only_their_files(spark, scratch):
     gone = spark.createDataFrame([(None,)], "part long")
     table.replace_rows(gone, spark.createDataFrame([], "id long, part long"), {"_part": "part"})
     assert all(r[1] is not None for r in _rows(table))
+
+
+def test_rows_of_one_month_are_written_by_several_tasks(spark, scratch):
+    """A table of millions of rows a month must not pass through one task per month."""
+    size, rows = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.range(0, 40000, 1, 4).selectExpr("id", "id % 2 part")
+    table, before = FileListTable(spark, f"{scratch}/t", "id long, part long"), spark.conf.get(size)
+    spark.conf.set(size, "50k")
+    try:
+        table.change(table.write_by(rows, {"_part": "part"}))
+    finally:
+        spark.conf.set(size, before)
+    per_file = table.read().selectExpr("_metadata.file_path f", "part").groupBy("f").agg({"*": "count", "part": "max"}).collect()
+    assert len(per_file) > 2 and max(r["count(1)"] for r in per_file) < 20000
+    assert sorted(map(tuple, table.read().collect())) == [(i, i % 2) for i in range(40000)]
