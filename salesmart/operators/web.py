@@ -82,8 +82,12 @@ def quarantined_web_lines(order_json: DataFrame) -> DataFrame:
 
 
 def split_web_lines(order_json: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted orders, quarantined lines) from one parse."""
-    parsed = parse_web_lines(order_json)
+    """(accepted orders, quarantined lines)."""
+    return split_parsed_lines(parse_web_lines(order_json))
+
+
+def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted orders, quarantined lines) of the lines that :func:`parse_web_lines` returned."""
     accepted = parsed.where(F.col("_accepted")).select(*WEB_ORDER_COLUMNS)
     rejected = parsed.where(~F.col("_accepted")).select(
         "value", "_ingested_at", "_source_file", _reason().alias("reason")
