@@ -57,4 +57,4 @@ def customer_change_stream(records: DataFrame, history: BatchLog, checkpoint: st
         new = history.stage(C.parse_customers(batch).where(F.col("customer_id").isNotNull()), batch_id)
         history.append(version_changes(new, history.changes(before=batch_id)), batch_id)
 
-    run_available(records.writeStream.foreachBatch(merge), checkpoint, max_batches)
+    run_available(records.writeStream, checkpoint, max_batches, each_batch=merge)

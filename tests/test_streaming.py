@@ -6,11 +6,12 @@ from datetime import datetime, timezone
 
 import pytest
 
+from salesmart.operators import conform as C
 from salesmart.operators import metrics as M
 from salesmart.operators.watermark import windowed_counts_replay
 from salesmart.operators.web import accepted_web_orders, split_web_lines
 from salesmart.sources.batch_log import BatchLog
-from salesmart.sources.landing import read_history
+from salesmart.sources.landing import Batch, read_csv_batches, read_history
 from salesmart.sources.store import TableStore
 from salesmart.streaming import jobs
 
@@ -85,6 +86,39 @@ def test_daily_sales_stay_right_when_a_stop_hits_the_last_write(spark, scratch):
     assert {str(r.order_date): r.total_orders for r in store.read("daily_sales").collect()} == {"2025-07-01": 1, "2025-07-03": 1}
 
 
+def _fail(*_):
+    raise AssertionError("a micro-batch must not reduce all stored orders again")
+
+
+def test_micro_batches_add_only_what_they_change(spark, scratch):
+    """Orders change day, customer and price, come late, and lose their day; no micro-batch reduces the stored orders."""
+    header = ",".join(COLUMNS) + "\n"
+    landing = f"{scratch}/landing"
+    texts = [
+        "1,7,1,1,10.00,2025-07-01\n2,7,1,1,20.00,2025-07-01\n3,8,1,1,5.00,2025-07-02\n5,9,1,1,1.50,\n",
+        "1,8,1,1,10.00,2025-07-02\n2,7,1,1,20.00,2025-07-03\n3,9,1,2,5.00,2025-07-02\n5,9,1,1,1.50,2025-07-03\n",
+    ]
+    paths = [_land(landing, i, f"orders_{i}.csv", header + text, _day(i + 1)) for i, text in enumerate(texts)]
+    daily_state = BatchLog(spark, f"{scratch}/orders2", _fail)
+    store = TableStore(spark, f"{scratch}/store")
+    jobs.daily_sales_stream(spark, landing, daily_state, store, f"{scratch}/ck2", max_files_per_trigger=1)
+    rows = read_csv_batches(spark, [Batch(path, _day(i + 1)) for i, path in enumerate(paths)], COLUMNS)
+    assert _sorted(store.read("daily_sales")) == _sorted(M.daily_sales(C.conform_orders(rows)))
+
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_a_run_takes_no_more_micro_batches_than_it_may(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(2):
+        _land(landing, i, f"web_{i}.json", f'{{"order_id": {i + 1}}}\n', _day(i + 1))
+    for done in (1, 2):
+        jobs.json_order_stream(spark, landing, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1, max_batches=1)
+        assert spark.read.parquet(f"{scratch}/out/web_orders").count() == done
+
+
 def test_a_failed_read_loses_no_orders(spark, scratch):
     log = BatchLog(spark, f"{scratch}/orders", lambda rows: rows)
     log.append(spark.createDataFrame([(1,), (2,)], "order_id long"), 0)
