@@ -118,6 +118,16 @@ def null_share(df: DataFrame, columns: Sequence[str], dataset: str, limit_pct: f
     )
 
 
+def null_share_of_totals(totals: DataFrame, columns: Sequence[str], dataset: str, limit_pct: float) -> DataFrame:
+    """:func:`null_share` of a table from one row of kept totals: ``rows`` and, per column, ``null_<column>``."""
+    rows = F.col("rows")
+    entries = []
+    for c in columns:
+        pct = F.when(rows > 0, F.col(f"null_{c}").cast("double") / rows.cast("double") * F.lit(100.0))
+        entries.append(_report_row(dataset, "null_share", c, pct, limit_pct, (rows > 0) & (pct <= F.lit(float(limit_pct)))))
+    return _unpivot(totals, entries)
+
+
 # ------------------------------------------------------------- uniqueness
 
 def key_counts(df: DataFrame, keys: Sequence[str], dataset: str) -> DataFrame:

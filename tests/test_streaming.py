@@ -99,11 +99,13 @@ def test_micro_batches_add_only_what_they_change(spark, scratch):
         "1,8,1,1,10.00,2025-07-02\n2,7,1,1,20.00,2025-07-03\n3,9,1,2,5.00,2025-07-02\n5,9,1,1,1.50,2025-07-03\n",
     ]
     paths = [_land(landing, i, f"orders_{i}.csv", header + text, _day(i + 1)) for i, text in enumerate(texts)]
-    daily_state = BatchLog(spark, f"{scratch}/orders2", _fail)
+    state, daily_state = (BatchLog(spark, f"{scratch}/{name}", _fail) for name in ("orders", "orders2"))
     store = TableStore(spark, f"{scratch}/store")
     jobs.daily_sales_stream(spark, landing, daily_state, store, f"{scratch}/ck2", max_files_per_trigger=1)
     rows = read_csv_batches(spark, [Batch(path, _day(i + 1)) for i, path in enumerate(paths)], COLUMNS)
     assert _sorted(store.read("daily_sales")) == _sorted(M.daily_sales(C.conform_orders(rows)))
+    jobs.conform_order_stream(spark, landing, state, f"{scratch}/ck", max_files_per_trigger=1)
+    assert _sorted(jobs.latest_orders(state.changes())) == _sorted(C.conform_orders(rows))
 
 
 def _sorted(df):
