@@ -29,6 +29,15 @@ _LANDED = "date_from_unix_date(cast(floor(unix_micros(_ingested_at) / 8640000000
 BY_LOAD_DAY = {"_landed": _LANDED}
 
 
+def conform_history(history: DataFrame) -> DataFrame:
+    """Conformed orders of a whole history, sorted only after the shuffle.
+
+    Files of one load compress well, so a task that reads them gets very many rows.
+    It just passes these on; what a task sorts is one shuffle partition.
+    """
+    return C.reduce_orders(C.parse_orders(history).repartition("order_id")).select(*C.CONFORMED_ORDER_COLUMNS)
+
+
 class OrderTables:
     """The stored order history, the loads withdrawn from it, conformed orders and daily sales."""
 
@@ -36,7 +45,7 @@ class OrderTables:
         self.store = store
         self.history = stored_table(f"{store.root}/history", order_log, BY_LOAD_DAY)
         self.withdrawn = FileListTable(store.spark, f"{store.root}/withdrawn", self.history.schema)
-        self.orders = stored_table(f"{store.root}/orders", C.conform_orders(self.history.read()), BY_MONTH)
+        self.orders = stored_table(f"{store.root}/orders", conform_history(self.history.read()), BY_MONTH)
         self.daily = stored_table(f"{store.root}/daily_sales", M.daily_sales(self.orders.read()).select(*M.DAILY_SALES_COLUMNS), BY_DATE)
 
     def withdraw(self, day: str | date) -> DataFrame:

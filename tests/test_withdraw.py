@@ -5,8 +5,9 @@ import pytest
 from salesmart.operators import conform as C
 from salesmart.operators import metrics as M
 from salesmart.plans.steps import new_store
-from salesmart.plans.withdraw import OrderTables
+from salesmart.plans.withdraw import OrderTables, conform_history
 from salesmart.sources import raw
+from tests import fixtures
 
 
 def _rows(df):
@@ -32,3 +33,9 @@ def test_withdrawn_loads_leave_and_come_back(spark, sf_small, day):
     assert len(tables.restore(day).collect()) == len(expected)
     assert _rows(tables.history.read()) == _rows(log) and tables.withdrawn.read().isEmpty()
     assert _rows(tables.orders.read()) == _rows(C.conform_orders(log)) and _rows(tables.daily.read()) == _rows(whole)
+
+
+def test_tasks_that_read_the_history_sort_nothing(spark):
+    plan = conform_history(fixtures.order_log(spark))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(order_id", 1)
+    assert "Sort" in above and "Sort" not in below and "Exchange" not in below
