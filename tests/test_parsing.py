@@ -78,3 +78,8 @@ def test_utc_timestamp_literal(spark):
 
 def test_blank_to_null_keeps_white_space(spark):
     assert _one(spark, ["", " ", "a", None], P.blank_to_null) == [None, " ", "a", None]
+
+
+def test_whole_numbers_in_odd_spellings_are_read_like_plain_ones(spark):
+    values = ["007", "-0", "+12", "12 ", "\x0112", "12\x00", "1_0", "٣", "-9223372036854775808", "0"]
+    assert _one(spark, values, P.parse_long) == [7, 0, 12, 12, None, None, None, None, -9223372036854775808, 0]
