@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -35,15 +37,20 @@ CHUNK_SCHEMA = "part int, chunk int, n_ids bigint, doc_ids array<bigint>, doc_si
 _WHITE = r"\t-\r \x85\xa0  -     　"
 #: Byte-level tokenizers never merge across these pieces.
 _PIECES = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+#: Latin letters, then ASCII signs: two words to every byte-level tokenizer.
+_LETTERS_THEN_SIGNS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-@\\[-`{-~]*)")
+#: The character that stands for each byte in the vocabulary: itself if it can be seen, else one from U+0100 on.
+_SEEN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_SIGNS = "".join(chr(b if b in _SEEN else 0x100 + sum(other not in _SEEN for other in range(b))) for b in range(256))
 _CACHE_PIECES = 1_000_000
-_TEXTS_AT_ONCE = 200
 
 
-class CachedEncoder:
+class CachedEncoder(dict):
     """A byte-level BPE tokenizer that encodes each distinct piece of text once.
 
     Gives the ids that the tokenizer gives for the whole text.  A text that
-    holds one of the tokenizer's added tokens is encoded whole.
+    holds one of the tokenizer's added tokens is encoded whole.  As a dict it has the
+    ids of the pieces met so far, and adds those of a new piece when asked for them.
     """
 
     def __init__(self, path: str):
@@ -52,21 +59,30 @@ class CachedEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        self.merge = self.tokenizer.model.tokenize
+
+    def _plain(self, text: str) -> bytes:
+        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", found.ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        word = _LETTERS_THEN_SIGNS.fullmatch(piece)
+        if word:  # the tokenizer cuts here too, so merging can start at once
+            letters, signs = word.groups()
+            marked, _ = charmap_decode(letters.encode(), "strict", _BYTE_SIGNS)
+            ids = array("I", [token.id for token in self.merge(marked)]).tobytes()
+            ids += self[signs] if signs else b""
+        else:
+            ids = self._plain(piece)
+        self[piece] = ids
+        return ids
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [None if any(a in text for a in self.added) else _PIECES.findall(text) for text in texts]
-        if len(self.known) > _CACHE_PIECES:
-            self.known.clear()
-        new = list(set().union(*filter(None, cut)).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            self.known.update(zip(new[at : at + 10_000], self._plain(new[at : at + 10_000])))
-        for text, pieces in zip(texts, cut):
-            yield self._plain([text])[0] if pieces is None else b"".join(map(self.known.__getitem__, pieces))
+        for text in texts:
+            if len(self) > _CACHE_PIECES:
+                self.clear()
+            yield self._plain(text) if any(a in text for a in self.added) else b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
 
 @lru_cache(1)
@@ -107,8 +123,7 @@ def _chunks(tokenizer: str, end_id: int):
 
         part = 0
         for batch in batches:
-            texts = [text or "" for text in batch["text"]]
-            encoded = (e for at in range(0, len(texts), _TEXTS_AT_ONCE) for e in encoder.encode(texts[at : at + _TEXTS_AT_ONCE]))
+            encoded = encoder.encode(text or "" for text in batch["text"])
             for part, doc, own in zip(batch["part"], batch["doc_id"].astype("Int64"), encoded):
                 docs.append(None if doc is pd.NA else int(doc))
                 ids.append(own + end)

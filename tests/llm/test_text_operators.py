@@ -148,6 +148,22 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
     assert (token_files.unpack(*token_files.pack(ids)) == ids).all()
 
 
+def test_plain_words_are_merged_without_the_whole_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, whole = token_files.CachedEncoder(path), Tokenizer.from_file(path)
+    r = random.Random(3)
+    odd = ["".join(r.choice("aZéÿ'stlvm.,;_`{~×÷ \n\t9½漢ɏ\xad-") for _ in range(80)) for _ in range(500)]
+    for text in odd:
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    asked, plain_ids = [], encoder._plain
+    monkeypatch.setattr(encoder, "_plain", lambda text: asked.append(text) or plain_ids(text))
+    encoder.clear()
+    list(encoder.encode(["Some größere words, and then others; Some words."]))
+    assert set(asked) <= {",", ";", "."}
+
+
 def test_licences_by_sentence_sequence(spark):
     bsd = [s for s, i in license_scan.SENTENCES.items() if i.startswith("bsd")]
     rows = [(1, "Released under the MIT License.\nMore text."), (2, ".\n".join(bsd) + "."), (3, ". ".join(bsd[:3]) + "."), (4, None), (5, "Licensed under a license of my own.")]
