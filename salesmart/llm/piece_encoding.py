@@ -3,8 +3,10 @@
 All ways to cut a word into vocabulary pieces form a lattice.  A forward Viterbi
 pass gives the best score up to every place; a backward A* search then uses these
 scores as its exact estimate of what is left, so it meets complete
-segmentations in order of score.  Words are independent, so each distinct word
-is searched once, and the best cuts of a text are combined from those of its words.
+segmentations in order of score.  Words are independent, so the forward pass runs
+once for each distinct word.  It also tells what a word's second best cut loses.  The
+next best segmentations of a text change the few words that lose least, so only
+these are searched.
 
 The vocabulary file ranks its pieces by frequency; a piece's log probability
 follows from its rank by Zipf's law.  Characters outside the vocabulary, and the
@@ -19,9 +21,11 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,8 @@ SPACE = "▁"
 #: A run of spaces belongs to the word after it: some pieces are made of several spaces.
 _WORD = re.compile(r" +[^ ]*|[^ ]+")
 _CACHE_WORDS = 800_000
+_SWAP_SPACES = str.maketrans({SPACE: " ", " ": SPACE})
+_IDS, _SCORE, _LOSS = map(itemgetter, range(3))
 
 
 def _exact(score: float) -> float:
@@ -51,89 +57,124 @@ class PieceCoder:
         self.pieces = {file.id_to_piece(i): (i, -_exact(np.log(rank + 2.0))) for rank, i in enumerate(by_rank)}
         self.bytes = [file.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_score = -2.0 * _exact(np.log(size))
-        #: Every beginning of a piece, with the piece's edge where it is one itself.
-        self.beginnings = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | {p: (s, (i,)) for p, (i, s) in self.pieces.items()}
-        self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        #: For words met before: ids and score of the best cut, then those of the next ones.
-        self.known: dict[str, tuple] = {}
-
-    def _forward(self, word: str) -> tuple[float, list[list[tuple[float, int, float, tuple[int, ...]]]]]:
-        """Viterbi pass: the best score of a word, and for every place the pieces that end there.
-
-        A piece comes as the best score up to its end through it, its start, its own score and its ids.
-        """
-        marked, size, beginning = word.replace(SPACE, "\0").replace(" ", SPACE), len(word), self.beginnings.get
-        ending: list[list] = [[] for _ in range(size + 1)]
-        best = [0.0] + [-float("inf")] * size
+        self.packed = {p: array("i", [i]).tobytes() for p, (i, _) in self.pieces.items()}
+        scores = {p: s for p, (_, s) in self.pieces.items()}
+        #: Every beginning and every ending of a piece, with the piece's score where it is one itself.
+        self.beginnings = dict.fromkeys(p[:n] for p in scores for n in range(1, len(p))) | scores
+        self.endings = dict.fromkeys(p[n:] for p in scores for n in range(1, len(p))) | scores
+        self.characters = {p for p in scores if len(p) == 1}
+        text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        texts = [text_of.get(i, b"") for i in range(size)]
+        self.text, self.sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known = _KnownWords(self)
+
+    def _marked(self, word: str) -> str:
+        """A word as the vocabulary writes it; its characters that are no pieces are added as byte pieces."""
+        marked = word.translate(_SWAP_SPACES) if SPACE in word else word.replace(" ", SPACE)
+        if not self.characters.issuperset(marked):
+            for char in set(marked) - self.characters:
+                raw = char.translate(_SWAP_SPACES).encode("utf-8", "surrogatepass")
+                self.packed[char] = array("i", [self.bytes[b] for b in raw]).tobytes()
+                self.beginnings[char] = self.endings[char] = self.byte_score * len(raw)
+                self.characters.add(char)
+        return marked
+
+    def _forward(self, marked: str) -> tuple[list[float], list[float], list[int]]:
+        """Viterbi pass: for every place of a word the best and second best score up to it, and the start of the best way's last piece."""
+        size, beginning, never = len(marked), self.beginnings.get, -float("inf")
+        best, second, back = [0.0] + [never] * size, [never] * (size + 1), [0] * (size + 1)
         for i in range(size):
             so_far = best[i]
-            if marked[i] not in self.pieces:
-                raw = word[i].encode("utf-8", "surrogatepass")
-                score = self.byte_score * len(raw)
-                ending[i + 1].append((so_far + score, i, score, tuple(self.bytes[b] for b in raw)))
-                best[i + 1] = max(best[i + 1], so_far + score)
             for j in range(i + 1, size + 1):
-                piece = beginning(marked[i:j], False)
-                if piece:
-                    through = so_far + piece[0]
-                    ending[j].append((through, i, *piece))
-                    if through > best[j]:
-                        best[j] = through
-                elif piece is False:  # no piece goes on like this
+                score = beginning(marked[i:j], 0.0)
+                if score:
+                    through, other = so_far + score, best[j]
+                    if through >= other:  # of equal scores, the latest found goes on first
+                        again = second[i] + score
+                        second[j] = other if other > again else again
+                        best[j], back[j] = through, i
+                    elif through > second[j]:
+                        second[j] = through
+                elif score is not None:  # no piece goes on like this
                     break
-        return best[-1], ending
-
-    def word_cuts(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        return best, second, back
+
+    def best_cut(self, word: str) -> tuple[bytes, float, float]:
+        """Ids and score of the best cut of one word, and what the next one loses against it."""
+        marked = self._marked(word)
+        best, second, back = self._forward(marked)
+        parts, at = [], len(marked)
+        while at:
+            parts.append(self.packed[marked[back[at] : at]])
+            at = back[at]
+        return b"".join(reversed(parts)), best[-1], best[-1] - second[-1]
+
+    def word_cuts(self, word: str) -> list[tuple[float, bytes]]:
         """The best cuts of one word as (score, ids), best first."""
-        best, ending = self._forward(word)
-        order, found, push, pop = 0, [], heapq.heappush, heapq.heappop
-        queue = [(-best, order, len(word), 0.0, None)]
-        while queue:
-            _, _, at, done, tail = pop(queue)
+        marked = self._marked(word)
+        best, _, _ = self._forward(marked)
+        order, found = 0, []
+        queue = [(-best[-1], order, len(marked), 0.0, None)]
+        while queue and len(found) < self.n_best:
+            _, _, at, done, tail = heapq.heappop(queue)
             if at == 0:
-                ids: list[int] = []
+                parts = []
                 while tail:
-                    ids += tail[0]
+                    parts.append(self.packed[tail[0]])
                     tail = tail[1]
-                found.append((done, tuple(ids)))
-                if len(found) == self.n_best:
-                    break
+                found.append((done, b"".join(parts)))
                 continue
-            for through, i, score, own in ending[at]:
+            ending = []
+            for i in range(at - 1, -1, -1):
+                score = self.endings.get(marked[i:at], 0.0)
+                if score:
+                    ending.append((i, score))
+                elif score is not None:  # no piece ends like this
+                    break
+            for i, score in reversed(ending):
                 order -= 1  # of equal scores, the latest found goes on first
-                push(queue, (-through - done, order, i, done + score, (own, tail)))
+                heapq.heappush(queue, (-(best[i] + score) - done, order, i, done + score, (marked[i:at], tail)))
         return found
 
     def encode(self, text: str) -> tuple[list[np.ndarray], list[float]]:
         """Ids and scores of the best few segmentations of a text, best first."""
-        known = self.known
-        if len(known) > _CACHE_WORDS:
-            known.clear()
-        words, total, losses = [], 0.0, []
-        for at, word in enumerate(_WORD.findall(text)):
-            cuts = known.get(word)
-            if cuts is None:
-                cuts = known[word] = tuple(x for score, ids in self.word_cuts(word) for x in (array("i", ids).tobytes(), score))
-            words.append(cuts)
-            total += cuts[1]
-            if len(cuts) > 2:
-                losses.append((cuts[1] - cuts[3], at))
+        if len(self.known) > _CACHE_WORDS:
+            self.known.clear()
+        words = _WORD.findall(text)
+        cuts = list(map(self.known.__getitem__, words))
+        total = sum(map(_SCORE, cuts))
         best = [(0.0, ())]  # what is lost against the best segmentation, and the words cut otherwise
-        for _, at in heapq.nsmallest(self.n_best - 1, losses):  # other words can't be cut otherwise in the best few
-            cuts = words[at]
-            others = [(cuts[1] - cuts[k + 1], ((at, k),)) for k in range(2, len(cuts), 2)]
-            best = heapq.nsmallest(self.n_best, ((lost + more, changed + change) for lost, changed in best for more, change in ((0.0, ()), *others)))
-        parts, found = [cuts[0] for cuts in words], []
+        for _, at in heapq.nsmallest(self.n_best - 1, zip(map(_LOSS, cuts), count())):  # other words can't be cut otherwise in the best few
+            (score, _), *others = self.word_cuts(words[at])
+            changes = [(score - less, ((at, k, ids),)) for k, (less, ids) in enumerate(others)]
+            best = heapq.nsmallest(self.n_best, ((lost + more, changed + change) for lost, changed in best for more, change in ((0.0, ()), *changes)))
+        parts, found = list(map(_IDS, cuts)), []
         for _, changed in best:
-            for at, k in changed:
-                parts[at] = words[at][k]
+            for at, _, ids in changed:
+                parts[at] = ids
             found.append(np.frombuffer(b"".join(parts), np.int32))
-            for at, _ in changed:
-                parts[at] = words[at][0]
+            for at, _, _ in changed:
+                parts[at] = cuts[at][0]
         return found, [total - lost for lost, _ in best]
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[ids] - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return self.text[places].tobytes().decode("utf-8", "surrogatepass")
+
+
+class _KnownWords(dict):
+    """The best cuts of words met before."""
+
+    def __init__(self, coder: PieceCoder):
+        self.coder = coder
+
+    def __missing__(self, word: str) -> tuple[bytes, float, float]:
+        cut = self[word] = self.coder.best_cut(word)
+        return cut
 
 
 @lru_cache(1)
@@ -141,6 +182,15 @@ def _coder(model: str, n_best: int) -> PieceCoder:
     return PieceCoder(model, n_best)
 
 
+def _lists(sizes: list[int], values: pa.Array) -> pa.ListArray:
+    """``values`` cut into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
+
+
+def _int_lists(lists: list[np.ndarray]) -> pa.ListArray:
+    return _lists([len(ids) for ids in lists], pa.array(np.concatenate(lists)))
+
+
 def encode_pieces(docs: DataFrame, model: str, n_best: int = 2) -> DataFrame:
     """Encode every text; ``model`` must be readable on every executor.
 
@@ -151,19 +201,20 @@ def encode_pieces(docs: DataFrame, model: str, n_best: int = 2) -> DataFrame:
     the text back.  Null and empty texts have one segmentation without ids, scored 0.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model, n_best)
         for batch in batches:
             for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
-                texts = [t or "" for t in part["text"]]
+                part = batch.slice(at, 200)
+                texts = [t or "" for t in part.column("text").to_pylist()]
                 coded = [coder.encode(t) for t in texts]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "segmentations": [found for found, _ in coded], "scores": [scores for _, scores in coded],
-                    "exact": [all(coder.decode(ids) == t for ids in found) for t, (found, _) in zip(texts, coded)],
-                })
+                exact = [all(coder.decode(ids) == t for ids in found) for t, (found, _) in zip(texts, coded)]
+                segmentations = _lists([len(found) for found, _ in coded], _int_lists([ids for found, _ in coded for ids in found]))
+                columns = [part.column("doc_id"), segmentations, pa.array([scores for _, scores in coded], pa.list_(pa.float64())), pa.array(exact)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "segmentations", "scores", "exact"])
 
-    coded = docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, segmentations array<array<int>>, scores array<double>, exact boolean")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    coded = docs.mapInArrow(run, "doc_id bigint, segmentations array<array<int>>, scores array<double>, exact boolean")
     best = F.get("segmentations", F.lit(0))
     return coded.select("doc_id", best.alias("ids"), F.size(best).cast("bigint").alias("n_tokens"), "segmentations", "scores", "exact")
 

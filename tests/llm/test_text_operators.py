@@ -283,6 +283,16 @@ def test_piece_coder_finds_the_best_cuts_and_decodes(texts):
         assert np.allclose([sum(score_of[i] for i in ids.tolist()) for ids in found], scores)
 
 
+def test_only_words_that_the_next_best_segmentations_change_are_searched(monkeypatch):
+    coder = piece_encoding.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), n_best=3)
+    searched, search = [], coder.word_cuts
+    monkeypatch.setattr(coder, "word_cuts", lambda word: searched.append(word) or search(word))
+    text = "several different words ▁ \0 漢字 make up this longer text"
+    found, scores = coder.encode(text)
+    assert len(searched) == 2 and scores == sorted(scores, reverse=True)
+    assert [coder.decode(ids) for ids in found] == [text] * 3
+
+
 def test_every_text_comes_with_its_best_segmentations(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     coder = piece_encoding.PieceCoder(model, n_best=3)
